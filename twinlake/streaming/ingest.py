@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from twinlake.session import scratch_path
 from twinlake.sources import pages as P
-from twinlake.sources.tables import SCHEMAS, table_path
+from twinlake.sources.tables import read_stream
 
 
 def _write_batch(out_dir: str):
@@ -43,9 +43,9 @@ def _write_batch(out_dir: str):
     return write
 
 
-def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start (or resume) the stream from ``source_dir`` (a folder of result_pages Parquet files)."""
-    stream = spark.readStream.schema(SCHEMAS["result_pages"]).option("maxFilesPerTrigger", 1).parquet(source_dir)
+def start_ingest(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start (or resume) the stream from ``source_dir`` (the table folder)."""
+    stream = read_stream(spark, data_dir, "result_pages")
     w = stream.writeStream.foreachBatch(_write_batch(out_dir)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -64,7 +64,6 @@ def current_documents(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read result_pages as a stream into the document table and return the table at the end."""
     base = scratch_path(spark, "ingest_pages_stream")
-    source = table_path(data_dir, "result_pages")
-    q = start_ingest(spark, source, f"{base}/out", f"{base}/checkpoint")
+    q = start_ingest(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return current_documents(spark, f"{base}/out")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twinlake.session import scratch_path
 from twinlake.sources import updates as U
-from twinlake.sources.tables import SCHEMAS, table_path
+from twinlake.sources.tables import read_stream
 
 COLUMNS = ("twin_id", "path", "value_json", "kind", "removed", "updated_at", "message_id")
 
@@ -25,8 +25,8 @@ def _winners(ops: DataFrame) -> DataFrame:
     )
 
 
-def start_latest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
-    stream = spark.readStream.schema(SCHEMAS["twin_updates"]).option("maxFilesPerTrigger", 1).parquet(source_dir)
+def start_latest(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
+    stream = read_stream(spark, data_dir, "twin_updates")
     ops = U.explode_operations(stream.withColumn("deliveries", F.lit(1)))
     agg = _winners(ops)
 
@@ -55,6 +55,6 @@ def current_values(spark: SparkSession, out_dir: str) -> DataFrame:
 def latest_property_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the whole feed and return the latest values table."""
     base = scratch_path(spark, "latest_property_stream")
-    q = start_latest(spark, table_path(data_dir, "twin_updates"), f"{base}/out", f"{base}/checkpoint")
+    q = start_latest(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return current_values(spark, f"{base}/out")
