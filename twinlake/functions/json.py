@@ -230,3 +230,27 @@ def follow_pointer(v, segments) -> Column:
         return F.coalesce(by_key, by_index)
 
     return F.aggregate(col_(segments), col_(v), step)
+
+
+def with_kind(df, value: str = "value", out: str = "kind"):
+    """Add the inference kind of a variant column, computing Spark's type name once per row.
+
+    The type name is staged in its own column, so the optimizer keeps one evaluation of it
+    instead of repeating it in every branch of the classification.
+    """
+    base = F.regexp_extract(F.schema_of_variant(F.col(value)), r"^[A-Z]+", 0)
+    staged = df.withColumn("_vt", base)
+    t = F.col("_vt")
+    k = (
+        F.when(F.col(value).isNull(), F.lit(None).cast("string"))
+        .when(t == "OBJECT", F.lit("struct"))
+        .when(t == "ARRAY", F.lit("array"))
+        .when(t == "VOID", F.lit("null"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(
+            t == "STRING",
+            F.when(iso_timestamp(F.col(value).try_cast("string")).isNotNull(), F.lit("timestamp")).otherwise(F.lit("string")),
+        )
+        .otherwise(F.lit("double"))
+    )
+    return staged.withColumn(out, k).drop("_vt")

@@ -68,7 +68,7 @@ def walk(df: DataFrame, v: str = "v", keep=(), depth: int | None = None) -> Data
     keep = list(keep)
     if depth <= 0:
         empty = df.select(*keep, F.lit(None).cast("array<string>").alias("path"), F.col(v).alias("value")).filter(F.lit(False))
-        return empty.withColumn("kind", J.kind("value"))
+        return J.with_kind(empty)
     root = F.struct(F.array().cast("array<string>").alias("path"), F.col(v).alias("value"))
     level_cols = []
     cur = df.select(*keep, _children(root).alias("_l1"))
@@ -79,6 +79,4 @@ def walk(df: DataFrame, v: str = "v", keep=(), depth: int | None = None) -> Data
         level_cols.append(f"_l{d}")
     nodes = F.concat(*[F.col(c) for c in level_cols]) if len(level_cols) > 1 else F.col(level_cols[0])
     out = cur.select(*keep, F.explode(nodes).alias("n"))
-    return out.select(*keep, F.col("n.path").alias("path"), F.col("n.value").alias("value")).withColumn(
-        "kind", J.kind("value")
-    )
+    return J.with_kind(out.select(*keep, F.col("n.path").alias("path"), F.col("n.value").alias("value")))

@@ -20,6 +20,17 @@ DEVICE_PREFIXES = ("tsens-", "co2s-", "psens-", "occs-", "meter-")
 DAY_US = 86_400_000_000
 
 
+# The same deduplication stated in SQL over the raw table, used by the tests as a check.
+DEDUPE_UPDATES_SQL = """
+SELECT message_id, twin_id, model_id, event_time, enqueued_at, patch, deliveries
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, twin_id, event_time) AS rn,
+         COUNT(*) OVER (PARTITION BY message_id) AS deliveries
+  FROM twin_updates
+) WHERE rn = 1
+"""
+
+
 def dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message id: its first delivery, with the number of deliveries."""
     return U.messages(spark, data_dir)
@@ -135,6 +146,24 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return g.select("model_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
+# Lateness per UTC day stated in SQL over the raw table, used by the tests as a check.
+LATE_UPDATE_REPORT_SQL = """
+WITH m AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY message_id) AS deliveries,
+         ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, twin_id, event_time) AS rn
+  FROM twin_updates
+), d AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,
+         (epoch_us(enqueued_at) - epoch_us(event_time)) / 1e6 AS lateness, deliveries
+  FROM m WHERE rn = 1
+)
+SELECT day, COUNT(*) AS messages, COUNT(*) FILTER (WHERE lateness > 60) AS late_1m,
+       COUNT(*) FILTER (WHERE lateness > 3600) AS late_1h, MAX(lateness) AS max_lateness_s,
+       COUNT(*) FILTER (WHERE deliveries > 1) AS redelivered
+FROM d GROUP BY day
+"""
+
+
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of the change: messages, how many arrived late, the worst delay and redeliveries."""
     m = U.messages(spark, data_dir)
@@ -213,37 +242,27 @@ def _unknown_messages(spark, data_dir) -> DataFrame:
 
 
 def daily_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric series resampled to one value per UTC day, carrying the last value forward."""
+    """Each numeric series resampled to one value per UTC day, carrying the last value forward.
+
+    The last operation of each (series, day) is found by aggregation; a window over those
+    daily rows (at most one per day of the series) finds the next day with an operation, and
+    each daily value is repeated over the days until then. No grid is joined, and no window
+    holds more than one row per day.
+    """
     ops = U.operations(spark, data_dir).withColumn("day", J.utc_date("event_time"))
-    numeric = ops.filter(F.col("kind") == "double")
-    series = numeric.groupBy("twin_id", "path").agg(F.min("day").alias("first_day"))
-    end_day = ops.agg(F.max("day").alias("end_day"))
+    series = ops.filter(F.col("kind") == "double").groupBy("twin_id", "path").agg(F.min("day").alias("first_day"))
+    end_day = ops.agg(F.max("day")).first()[0]
+    if end_day is None:
+        return ops.select("twin_id", "path", "day", F.lit(None).cast("double").alias("value")).filter(F.lit(False))
     order = F.struct("event_time", "message_id", "op_index")
-    # The day's last operation of each series, whatever its kind, is what the day ends with.
     daily = ops.join(series.select("twin_id", "path"), ["twin_id", "path"], "left_semi").groupBy("twin_id", "path", "day").agg(
-        F.max_by(F.when(F.col("kind") == "double", J.to_double("value")), order).alias("x"),
-        F.lit(True).alias("has_op"),
-    )
-    grid = _day_grid(series, end_day)
-    filled = grid.join(daily, ["twin_id", "path", "day"], "left")
-    w = Window.partitionBy("twin_id", "path").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    # The latest day with an operation decides the value (NULL after a remove or a non-number).
-    last_op_day = F.max(F.when(F.col("has_op"), F.col("day"))).over(w)
-    filled = filled.withColumn("op_day", last_op_day)
-    vals = filled.select("twin_id", "path", "day", "x").filter(F.col("x").isNotNull()).withColumnRenamed("day", "op_day")
-    out = filled.drop("x").join(vals, ["twin_id", "path", "op_day"], "left")
-    return out.select("twin_id", "path", "day", F.col("x").alias("value"))
-
-
-def _day_grid(series: DataFrame, end_day: DataFrame) -> DataFrame:
-    """One row per series and day from its first day to the last day of the feed.
-
-    The end day is a single value, read once; the grid is generated on the executors.
-    """
-    last = end_day.first()["end_day"]
-    return series.select(
-        "twin_id", "path", F.explode(F.sequence("first_day", F.lit(last))).alias("day")
+        F.max_by(F.when(F.col("kind") == "double", J.to_double("value")), order).alias("x")
     )
+    daily = daily.join(series, ["twin_id", "path"]).filter(F.col("day") >= F.col("first_day"))
+    w = Window.partitionBy("twin_id", "path").orderBy("day")
+    until = F.date_sub(F.coalesce(F.lead("day").over(w), F.date_add(F.lit(end_day), 1)), 1)
+    spans = daily.select("twin_id", "path", "day", until.alias("until"), "x")
+    return spans.select("twin_id", "path", F.explode(F.sequence("day", "until")).alias("day"), F.col("x").alias("value"))
 
 
 def top_k_busiest_twins(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

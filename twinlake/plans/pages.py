@@ -71,6 +71,23 @@ def page_fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The resume point stated in SQL over the raw table, used by the tests as a check.
+RESUME_PAGED_QUERY_SQL = """
+WITH ok AS (
+  SELECT query_id, page_no, attempt, continuation_token,
+         ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY page_no DESC, attempt DESC) AS rn
+  FROM result_pages WHERE http_status = 200
+), saved AS (
+  SELECT query_id, COUNT(DISTINCT page_no) AS pages_saved FROM result_pages WHERE http_status = 200 GROUP BY query_id
+), ids AS (SELECT DISTINCT query_id FROM result_pages)
+SELECT ids.query_id, ok.page_no AS last_page_no, COALESCE(saved.pages_saved, 0) AS pages_saved,
+       COALESCE(ok.page_no IS NOT NULL AND ok.continuation_token IS NULL, FALSE) AS done,
+       ok.continuation_token AS resume_token
+FROM ids LEFT JOIN ok ON ok.query_id = ids.query_id AND ok.rn = 1
+LEFT JOIN saved ON saved.query_id = ids.query_id
+"""
+
+
 def resume_paged_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, the token from which paging resumes, or that the query finished."""
     pages = _pages(spark, data_dir)

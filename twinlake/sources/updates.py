@@ -20,10 +20,13 @@ OPS = ("add", "replace", "remove")
 def dedupe_updates(updates: DataFrame) -> DataFrame:
     """One row per message id: the earliest delivery (ties by the smaller patch), with a delivery count.
 
+    Deliveries equal in time and patch but differing elsewhere are ordered so that one with a
+    model id wins, then by model id, twin id and event time, which makes the choice stable.
     Columns: message_id, twin_id, model_id, event_time, enqueued_at, patch, deliveries.
     """
+    no_model = F.col("model_id").isNull().alias("no_model")
     first = updates.groupBy("message_id").agg(
-        F.min(F.struct("enqueued_at", "patch", "twin_id", "model_id", "event_time")).alias("m"),
+        F.min(F.struct("enqueued_at", "patch", no_model, "model_id", "twin_id", "event_time")).alias("m"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     return first.select(
@@ -61,17 +64,18 @@ def explode_operations(msgs: DataFrame) -> DataFrame:
         "message_id", "twin_id", "model_id", "event_time", "enqueued_at",
         F.posexplode(arr).alias("op_index", "e"),
     )
-    m = J.as_map("e")
-    op = J.to_string(J.get_key("e", "op"))
-    path = J.to_string(J.get_key("e", "path"))
-    has_value = F.coalesce(F.map_contains_key(m, F.lit("value")), F.lit(False))
-    ok = m.isNotNull() & op.isin(*OPS) & path.isNotNull() & ((op == "remove") | has_value)
-    value = F.when(op != "remove", m["value"])
-    out = exploded.select(
+    # Stage the element's parts as columns so each is computed once per element.
+    parts = exploded.withColumn("m", J.as_map("e")).withColumn("_op", F.col("m")["op"]).withColumn(
+        "_path", F.col("m")["path"]
+    )
+    parts = parts.withColumn("op", J.to_string("_op")).withColumn("path", J.to_string("_path"))
+    has_value = F.coalesce(F.map_contains_key("m", F.lit("value")), F.lit(False))
+    ok = F.col("m").isNotNull() & F.col("op").isin(*OPS) & F.col("path").isNotNull() & ((F.col("op") == "remove") | has_value)
+    out = parts.filter(ok).select(
         "message_id", F.col("op_index").cast("int").alias("op_index"), "twin_id", "model_id", "event_time", "enqueued_at",
-        op.alias("op"), path.alias("path"), value.alias("value"), ok.alias("ok"),
-    ).filter("ok").drop("ok")
-    return out.withColumn("value_json", J.to_json("value")).withColumn("kind", J.kind("value"))
+        "op", "path", F.when(F.col("op") != "remove", F.col("m")["value"]).alias("value"),
+    )
+    return J.with_kind(out.withColumn("value_json", J.to_json("value")))
 
 
 def operations(spark: SparkSession, data_dir: str) -> DataFrame:
