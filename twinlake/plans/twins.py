@@ -378,10 +378,24 @@ def export_twins_by_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def twin_features(df: DataFrame) -> DataFrame:
-    """Feature tokens of a twin document: ``key:kind`` of each top-level key outside the identity keys."""
+    """Feature tokens of a twin document, from its top-level keys outside the identity keys.
+
+    Tokens: ``key:kind`` for every key; ``key=value`` for short strings (units, modes); and
+    ``key~e<n>`` with the decimal order of magnitude of numbers. Ids and model ids are never read.
+    """
     entries = F.map_entries(J.as_map("v"))
     kept = F.filter(entries, lambda e: ~e["key"].isin("$dtId", "$etag", "$metadata"))
-    tokens = F.transform(kept, lambda e: F.concat(e["key"], F.lit(":"), J.kind(e["value"])))
+
+    def tokens_of(e):
+        k, val = e["key"], e["value"]
+        kind_tok = F.concat(k, F.lit(":"), J.kind(val))
+        s = J.to_string(val)
+        str_tok = F.when(F.length(s) <= 24, F.concat(k, F.lit("="), F.lower(F.trim(s))))
+        x = J.to_double(val)
+        mag = F.when(x.isNotNull(), F.concat(k, F.lit("~e"), F.floor(F.log10(F.abs(x) + F.lit(1.0))).cast("int").cast("string")))
+        return F.filter(F.array(kind_tok, str_tok, mag), lambda t: t.isNotNull())
+
+    tokens = F.flatten(F.transform(kept, tokens_of))
     return df.withColumn("tokens", F.coalesce(tokens, F.array().cast("array<string>")))
 
 
