@@ -44,7 +44,9 @@ def test_iso_timestamps_ignore_session_zone(spark):
 
 def test_strict_decoding_never_coerces(spark):
     docs = ['{"a": 12}', '{"a": "12"}', '{"a": true}', '{"a": null}', '{"a": [1]}', '{"a": {"b": 1}}', '{"b": 1}']
-    v = lambda c: J.get_key(J.parse(c), "a")
+    def v(c):
+        return J.get_key(J.parse(c), "a")
+
     assert _eval(spark, docs, lambda c: J.to_double(v(c))) == [12.0, None, None, None, None, None, None]
     assert _eval(spark, docs, lambda c: J.to_string(v(c))) == [None, "12", None, None, None, None, None]
     assert _eval(spark, docs, lambda c: J.to_boolean(v(c))) == [None, None, True, None, None, None, None]
@@ -57,7 +59,7 @@ def test_json_problems(spark):
 
 def test_keys_are_exact(spark):
     doc = '{"temp": 1, "Temp": 2, "fw.channel": "x", "a__b": 3, "$dtId": "d"}'
-    p = lambda c: J.parse(c)
+    p = J.parse
     assert _eval(spark, [doc], lambda c: J.to_double(J.get_key(p(c), "Temp"))) == [2.0]
     assert _eval(spark, [doc], lambda c: J.to_string(J.get_key(p(c), "fw.channel"))) == ["x"]
     assert _eval(spark, [doc], lambda c: J.to_double(J.get_key(p(c), "a__b"))) == [3.0]
