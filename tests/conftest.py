@@ -9,13 +9,10 @@ from twinlake.sources.tables import SCHEMAS
 
 @pytest.fixture(scope="session")
 def spark():
-    s = builder("local[4]", shuffle_partitions=8).config("spark.driver.memory", "4g").getOrCreate()
+    # Tests run without a cluster, so they name their own checkpoint folder.
+    b = builder("local[4]", shuffle_partitions=8).config("spark.driver.memory", "4g")
+    s = b.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="twinlake-test-")).getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster, so they name their own checkpoint folder when none is set.
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        d = tempfile.mkdtemp(prefix="twinlake-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
 
 

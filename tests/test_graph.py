@@ -63,3 +63,11 @@ def test_pagerank_matches_power_iteration(spark):
     for v in VERTICES:
         assert abs(got[v] - r[idx[v]]) / r[idx[v]] < 1e-6
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_components_of_a_long_chain(spark):
+    n = 300
+    v = spark.createDataFrame([(i,) for i in range(n + 2)], "id long")
+    e = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(n, n + 1)], "src long, dst long")
+    got = {r.id: r.label for r in G.components(v, e, "id").collect()}
+    assert got == {**{i: 0 for i in range(n)}, n: n, n + 1: n}

@@ -9,14 +9,13 @@ above thousands of rooms) is reduced in every map task rather than in one reduce
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinlake.session import cut_lineage
 
-MAX_ROUNDS = 10_000
-
-
 def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (twin_id, ancestor_id) pair joined by a forward path, with the fewest edges.
 
@@ -25,10 +24,9 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("next")).distinct()
     e = cut_lineage(e)
-    known = cut_lineage(e.select(F.col("a").alias("twin_id"), F.col("next").alias("ancestor_id"), F.lit(1).alias("depth")))
-    frontier = known
+    known = frontier = cut_lineage(e.select(F.col("a").alias("twin_id"), F.col("next").alias("ancestor_id"), F.lit(1).alias("depth")))
     depth = 1
-    while depth < MAX_ROUNDS:
+    while True:
         step = frontier.join(e, frontier["ancestor_id"] == e["a"]).select(
             "twin_id", F.col("next").alias("ancestor_id")
         ).distinct()
@@ -38,7 +36,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         new = cut_lineage(new)
         if new.isEmpty():
             break
-        known = cut_lineage(known.unionByName(new))
+        known = known.unionByName(new)
         frontier = new
         depth += 1
     return known
@@ -47,24 +45,33 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
 def components(vertices: DataFrame, edges: DataFrame, id_col: str = "twin_id") -> DataFrame:
     """Connected components of an undirected graph, labelled by their smallest vertex id.
 
-    Min-label propagation: each round every vertex takes the smallest label among itself
-    and its neighbours; it stops when no label changes.
+    Alternating star contraction: a large-star step links every larger neighbour of a vertex
+    to the smallest vertex it knows, a small-star step does so for its smaller neighbours.
+    Paths halve with every pair of steps, so a chain of n vertices takes about log n rounds.
+    It ends when a round leaves the edges as they were: then each component is a star around
+    its smallest vertex.
     """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct()
-    und = cut_lineage(und)
-    labels = cut_lineage(vertices.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")))
-    for _ in range(MAX_ROUNDS):
-        offers = labels.join(und, labels["id"] == und["a"]).groupBy(F.col("b").alias("id")).agg(F.min("label").alias("offer"))
-        new = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        )
-        new = cut_lineage(new)
-        labels = new.select("id", "label")
-        if new.filter("changed").isEmpty():
-            break
-    return labels.withColumnRenamed("id", id_col)
+    links = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    ).distinct()
+    links = cut_lineage(links)
+    before, now = None, _fingerprint(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(root, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(small.unionByName(root.select("u", F.col("m").alias("v"))).distinct())
+        before, now = now, _fingerprint(links)
+    return vertices.select(F.col(id_col)).join(links, F.col(id_col) == F.col("u"), "left").select(
+        id_col, F.coalesce("v", id_col).alias("label")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """A row count and an order-free hash, to see whether a set of links changed."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
 def hops(vertices: DataFrame, edges: DataFrame, start: str, id_col: str = "twin_id") -> DataFrame:
@@ -76,19 +83,19 @@ def hops(vertices: DataFrame, edges: DataFrame, start: str, id_col: str = "twin_
     seen = cut_lineage(vertices.filter(F.col(id_col) == F.lit(start)).select(F.col(id_col).alias("id"), F.lit(0).alias("hops")))
     frontier = seen
     d = 0
-    while d < MAX_ROUNDS:
+    while True:
         nxt = frontier.join(und, frontier["id"] == und["a"]).select(F.col("b").alias("id")).distinct()
         nxt = nxt.join(seen, "id", "left_anti").join(vertices.select(F.col(id_col).alias("id")), "id", "left_semi")
         nxt = cut_lineage(nxt.withColumn("hops", F.lit(d + 1)))
         if nxt.isEmpty():
             break
-        seen = cut_lineage(seen.unionByName(nxt))
+        seen = seen.unionByName(nxt)
         frontier = nxt
         d += 1
     return seen.withColumnRenamed("id", id_col)
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iter: int = 500,
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
              id_col: str = "twin_id", checkpoint_every: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly; ranks sum to 1.
 
@@ -112,7 +119,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ranks = info.select("id", F.lit(1.0 / n).alias("rank"))
     dangling = stats["d"] / n
     cached = None
-    for it in range(1, max_iter + 1):
+    for it in itertools.count(1):
         j = ranks.join(info, "id")
         deg = F.size("dsts")
         me = F.struct(F.col("id").alias("t"), F.lit(0.0).alias("c"), F.col("rank").alias("old"), (deg == 0).alias("dang"))
