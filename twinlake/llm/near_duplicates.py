@@ -79,8 +79,8 @@ def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     n = max(1, len(h) - size + 1)
     out = np.zeros(n, _U64)
     for i in range(min(size, len(h))):
-        out = _mix(out + h[i : i + n] + _STEP)
-    return np.unique(out)
+        out = out * _STEP + h[i : i + n]
+    return np.unique(_mix(out))
 
 
 def dart_minhash(items: np.ndarray, weights: np.ndarray | None = None, k: int = BANDS * ROWS) -> np.ndarray:
