@@ -9,6 +9,8 @@ row leaves the JVM.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def divergence(docs: DataFrame, references: DataFrame, *keep: str) -> DataFrame:
     distances are NULL for a text without words, or if there is no reference at all.
     """
     refs = references.select(F.to_json(F.collect_list(F.struct("lang", "classes", "words", "share"))).alias("j")).first()["j"]
-    common = [r[0] for r in references.select(F.explode(F.map_keys("words"))).distinct().collect()]
+    common = sorted({w for r in json.loads(refs) for w in r["words"]})
     known = F.from_json(F.lit(refs), REFERENCE)
     text = F.coalesce(F.col("text"), F.lit(""))
     d = docs.select(*keep, F.col("lang").alias("_lang"), text.alias("_text"), F.array_remove(F.split(text, WHITE), "").alias("_words"))
