@@ -72,3 +72,17 @@ def test_json_pointer(spark):
     df = spark.createDataFrame([(doc, p) for p in ptrs], "d string, p string")
     got = [r[0] for r in df.select(J.to_json(J.follow_pointer(J.parse("d"), J.pointer_segments("p")))).collect()]
     assert got == ["5", '"y"', '"b"', None, None]
+
+
+def test_text_behind_a_value_is_refused(spark):
+    # Deliberately broken texts, made up for the test.
+    good = ['{"a":1}', " [1, 2]\n", '"x"', "3", "null", '{"a":"]"}']
+    bad = ['{"a":1}garbage', '{"a":1}]', "1,2", '{"a":1}{"b":2}', '"a":1', "[1]]", ""]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string").repartition(2)
+    got = {r.t: r.problem for r in df.select("t", J.json_problem("t").alias("problem")).collect()}
+    assert got == {**dict.fromkeys(good), **dict.fromkeys(bad, "unparseable")}
+
+
+def test_line_break_behind_a_date_time_is_refused(spark):
+    df = spark.createDataFrame([("2026-03-01T10:00:00Z",), ("2026-03-01T10:00:00Z\n",)], "t string")
+    assert [r.v is not None for r in df.select(J.iso_timestamp("t").alias("v")).collect()] == [True, False]

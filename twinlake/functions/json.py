@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # group 3 optional Z or +hh:mm/-hh:mm, optionally followed by a [zone] name.
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?"
-    r"(?:(Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?)?$"
+    r"(?:(Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?)?\z"
 )
 
 KINDS = ("double", "boolean", "timestamp", "string", "struct", "null", "array")
@@ -33,8 +33,15 @@ def col_(c) -> Column:
 
 
 def parse(text) -> Column:
-    """Parse JSON text to a variant; NULL when the text is not valid JSON or repeats a key."""
-    return F.try_parse_json(col_(text))
+    """Parse JSON text to a variant; NULL when the text is not valid JSON or repeats a key.
+
+    The variant parser stops after one complete value, so the text must also parse as the only
+    element of an array and as the only value of an object: anything behind the value breaks one.
+    """
+    t = col_(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    whole &= F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(t))
 
 
 def json_problem(text) -> Column:
@@ -46,8 +53,8 @@ def json_problem(text) -> Column:
     t = col_(text)
     return (
         F.when(t.isNull(), F.lit("unparseable"))
-        .when(F.try_parse_json(t).isNotNull(), F.lit(None).cast("string"))
-        .when(F.get_json_object(t, "$").isNotNull(), F.lit("duplicate_key"))
+        .when(parse(t).isNotNull(), F.lit(None).cast("string"))
+        .when(t.rlike(r"^\s*[\[{]") & F.try_parse_json(t).isNull() & F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$[0]").isNotNull(), F.lit("duplicate_key"))
         .otherwise(F.lit("unparseable"))
     )
 

@@ -289,9 +289,7 @@ def user_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = P.documents(spark, data_dir).join(q.select("query_id"), "query_id", "left_semi")
     limits = queries.select("query_id", F.coalesce("sample_limit", F.lit(30)).alias("lim"))
     w = Window.partitionBy("query_id").orderBy("page_no", "pos")
-    sample = docs.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= S.MAX_SAMPLE).join(limits, "query_id").filter(
-        F.col("rn") <= F.col("lim")
-    )
+    sample = docs.withColumn("rn", F.row_number().over(w)).join(limits, "query_id").filter(F.col("rn") <= F.col("lim"))
     nodes = walk(sample, keep=DOC_KEYS).filter(~F.col("kind").isin("null", "array"))
     prof = S.profile(nodes, ["query_id"], ["page_no", "pos"])
     split = S.split_conflicts(prof, ["query_id"]).filter(F.size("column_path") == 1).select(

@@ -270,7 +270,7 @@ def property_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current twins per model id, matched in full against the model catalog."""
     models = read_table(spark, data_dir, "twin_models").select(
-        F.col("model_id").alias("catalog_id"), F.trim("display_name").alias("display_name")
+        F.col("model_id").alias("catalog_id"), F.regexp_replace("display_name", r"(?U)^\s+|\s+\z", "").alias("display_name")
     )
     counts = X.current_twins(spark, data_dir).groupBy("model_id").agg(F.count(F.lit(1)).alias("twins"))
     j = models.join(counts, F.col("catalog_id") == F.col("model_id"), "full")

@@ -115,7 +115,7 @@ class _Client:
         }
         status, reason, text = self.send("POST", url, headers, json.dumps(payload).encode("utf-8"))
         if status != 200:
-            raise ServiceError(f"query failed: {status} {reason}: {text[:500]}")
+            raise ServiceError(f"query failed: {status} {reason}: {text}")
         body = json.loads(text)
         if not isinstance(body.get("value"), list):
             raise ServiceError("query result has no value array")
