@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+CHUNK_CHARS = 2_000_000
 PROFILE_SIZE = 400
 # Languages with less than this share of the training documents get no profile: at most 1000 do.
 MIN_SHARE = 0.001
@@ -48,8 +49,9 @@ def letters(text: str) -> np.ndarray:
     global _table
     if _table is None:
         _table = _letter_table()
-    codes = _table[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-    codes = np.concatenate(([0], codes, [0]))
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    codes = np.zeros(len(points) + 2, np.int32)
+    codes[1:-1] = _table[points]
     return codes[(codes != 0) | np.concatenate(([True], codes[:-1] != 0))]
 
 
@@ -81,8 +83,10 @@ def profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for lang, texts in pdf.groupby("lang")["text"]:
-                grams, counts = ngrams("\n".join(texts))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts, "docs": 0})
+                # Texts are counted a few at a time, which bounds the memory of a large batch.
+                for _, some in texts.groupby(texts.str.len().cumsum() // CHUNK_CHARS):
+                    grams, counts = ngrams("\n".join(some))
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts, "docs": 0})
                 yield pd.DataFrame({"lang": [lang], "gram": [-1], "n": [0], "docs": [len(texts)]})
 
     sums = known.mapInPandas(count, "lang string, gram int, n long, docs long").groupBy("lang", "gram").agg(
