@@ -25,8 +25,8 @@ from twinlake.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# 26 bands of 5 coordinates: texts 0.8 alike share no band once in 30,000 pairs.
-BANDS, ROWS = 26, 5
+# 32 bands of 5 coordinates: texts 0.8 alike share fewer than two bands once in 20,000 pairs.
+BANDS, ROWS, SHARED_BANDS = 32, 5, 2
 
 _U64 = np.uint64
 
@@ -164,16 +164,18 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
     one leader. Those that don't match it, and share the bucket by a passage or by chance, meet
     again in narrower buckets of two bands, another second band each time; few ever do.
     """
-    band = signed.select("id", "keys", F.posexplode("keys").alias("band", "key"))
-    open_ = _shared(band)
-    wanted = open_.select("id").distinct()
+    open_ = cut_lineage(_shared(signed.select("id", F.posexplode("keys").alias("band", "key"))))
+    wanted = open_.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
     # Half of each hash tells shingles of two texts apart.
     sets = cut_lineage(texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set")))
     links = signed.select(F.col("id").alias("src"), F.col("id").alias("dst")).filter(F.lit(False))
     for other in range(1, BANDS + 1):
         lead = open_.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("leader"))
-        near = cut_lineage(open_.join(lead, "key"))
+        near = open_.join(lead, "key")
         pairs = near.filter("id != leader").select("id", "leader").distinct()
+        # Most pairs met by chance or by one passage and share no other band. They need no text.
+        pairs = pairs.join(signed, "id").join(signed.select(F.col("id").alias("leader"), F.col("keys").alias("others")), "leader")
+        pairs = cut_lineage(pairs.filter(F.size(F.array_intersect("keys", "others")) >= SHARED_BANDS).select("id", "leader"))
         both = pairs.join(sets.withColumnRenamed("set", "a"), "id").join(sets.select(F.col("id").alias("leader"), F.col("set").alias("b")), "leader")
         found = cut_lineage(both.filter(F.pandas_udf(_alike, "double")("a", "b") >= threshold).select("id", "leader"))
         links = links.unionByName(found.select(F.col("id").alias("src"), F.col("leader").alias("dst")))
@@ -181,13 +183,13 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
         if other == BANDS or rest.isEmpty():
             break
         second = F.get("keys", (F.col("band") + other) % BANDS)
-        open_ = _shared(rest.select("id", "keys", "band", F.xxhash64(F.get("keys", "band"), second).alias("key")))
+        rest = rest.select("id", "band").join(signed, "id").select("id", "band", F.xxhash64(F.get("keys", "band"), second).alias("key"))
+        open_ = cut_lineage(_shared(cut_lineage(rest)))
     return links
 
 
 def _shared(entries: DataFrame) -> DataFrame:
     """The rows whose key others have as well."""
-    entries = cut_lineage(entries)
     return entries.join(entries.groupBy("key").count().filter("count > 1").select("key"), "key", "left_semi")
 
 
