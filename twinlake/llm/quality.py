@@ -147,6 +147,9 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
     ``kept``: not ``base_failed``, and both distances within their limits. A text under the
     guards' length isn't judged by its distances. Columns of ``docs`` other than ``keep``, text
     and lang play no part; repeated rows are judged one by one; an empty table gives no rows.
+
+    Save the result before filtering it: Spark moves a filter below the steps that compute its
+    columns and then computes them many times over.
     """
     d = divergence(docs, language_references(docs), *keep)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
