@@ -46,13 +46,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+    """Write ``df`` to a table in the shared checkpoint folder and return that table.
 
-    Iterative graph jobs call this every few rounds, so a lost executor recomputes at most
-    one round and plans do not grow with the number of rounds.
+    Iterative jobs call this every round, so a lost executor recomputes at most one round and
+    plans do not grow with the number of rounds. The table's size is known when the next round
+    is planned, so a small one is broadcast without being shuffled first.
     """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
