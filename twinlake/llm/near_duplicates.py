@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlake.operators.graph import components
@@ -157,6 +157,11 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similarity(a, b) for a, b in sets], dtype="float64")
 
 
+def _brief(keys: str, name: str) -> Column:
+    """15 bits of every band's key: enough to count the bands that two texts share."""
+    return F.transform(keys, lambda k: k.bitwiseAND(F.lit(0x7FFF)).cast("short")).alias(name)
+
+
 def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Links (src, dst) between the texts of ``signed`` (id, keys) that are ``threshold`` alike.
 
@@ -164,33 +169,49 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
     one leader. Those that don't match it, and share the bucket by a passage or by chance, meet
     again in narrower buckets of two bands, another second band each time; few ever do.
     """
-    open_ = cut_lineage(_shared(signed.select("id", F.posexplode("keys").alias("band", "key"))))
-    wanted = open_.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
-    # Half of each hash tells shingles of two texts apart.
-    sets = cut_lineage(texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set")))
-    links = signed.select(F.col("id").alias("src"), F.col("id").alias("dst")).filter(F.lit(False))
+    entries = signed.select("id", F.posexplode("keys").alias("band", "key"))
+    sets = links = None
     for other in range(1, BANDS + 1):
-        lead = open_.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("leader"))
-        near = open_.join(lead, "key")
-        pairs = near.filter("id != leader").select("id", "leader").distinct()
-        # Most pairs met by chance or by one passage and share no other band. They need no text.
-        pairs = pairs.join(signed, "id").join(signed.select(F.col("id").alias("leader"), F.col("keys").alias("others")), "leader")
-        pairs = cut_lineage(pairs.filter(F.size(F.array_intersect("keys", "others")) >= SHARED_BANDS).select("id", "leader"))
+        lead = entries.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("leader"), F.count(F.lit(1)).alias("n"))
+        near = entries.join(lead.filter("n > 1").drop("n"), "key").filter("id != leader")
+        near = cut_lineage(near.select("id", "leader", F.col("band").cast("byte").alias("band")))
+        if sets is None:
+            pairs = _sharing_bands(near, signed)
+            sets = _shingle_sets(texts, near, pairs)
+        else:
+            pairs = near.select("id", "leader").distinct()
         both = pairs.join(sets.withColumnRenamed("set", "a"), "id").join(sets.select(F.col("id").alias("leader"), F.col("set").alias("b")), "leader")
         found = cut_lineage(both.filter(F.pandas_udf(_alike, "double")("a", "b") >= threshold).select("id", "leader"))
-        links = links.unionByName(found.select(F.col("id").alias("src"), F.col("leader").alias("dst")))
-        rest = near.filter("id != leader").join(found, ["id", "leader"], "left_anti")
-        if other == BANDS or rest.isEmpty():
-            break
+        new = found.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
+        links = new if links is None else links.unionByName(new)
+        rest = near.join(found, ["id", "leader"], "left_anti").select("id", F.col("band").cast("int").alias("band"))
         second = F.get("keys", (F.col("band") + other) % BANDS)
-        rest = rest.select("id", "band").join(signed, "id").select("id", "band", F.xxhash64(F.get("keys", "band"), second).alias("key"))
-        open_ = cut_lineage(_shared(cut_lineage(rest)))
+        entries = cut_lineage(rest.join(signed, "id").select("id", "band", F.xxhash64(F.get("keys", "band"), second).alias("key")))
+        if entries.isEmpty():
+            break
     return links
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """The rows whose key others have as well."""
-    return entries.join(entries.groupBy("key").count().filter("count > 1").select("key"), "key", "left_semi")
+def _sharing_bands(near: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (id, leader) of ``near`` that share enough bands to be worth a comparison.
+
+    Most pairs met by chance or by one passage and share no other band. They need no text.
+    """
+    met = cut_lineage(near.groupBy("id", "leader").agg(F.count(F.lit(1)).alias("bands")))
+    brief = signed.select("id", _brief("keys", "a"))
+    once = met.filter(F.col("bands") < SHARED_BANDS).join(brief, "id")
+    once = once.join(brief.select(F.col("id").alias("leader"), F.col("a").alias("b")), "leader")
+    shared = F.size(F.filter(F.zip_with("a", "b", lambda a, b: a == b), lambda same: same))
+    often = met.filter(F.col("bands") >= SHARED_BANDS).select("id", "leader")
+    return cut_lineage(often.unionByName(once.filter(shared >= SHARED_BANDS).select("id", "leader")))
+
+
+def _shingle_sets(texts: DataFrame, near: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The packed shingles (id, set) of every text that the first round or a later one may compare."""
+    again = near.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
+    wanted = cut_lineage(again.union(pairs.select("id")).union(pairs.select("leader")).distinct())
+    # Half of each hash tells shingles of two texts apart.
+    return cut_lineage(texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set")))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
