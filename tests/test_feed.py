@@ -75,3 +75,15 @@ def test_late_report_and_top_k(spark, tables):
     assert late[day0].messages == 8 and late[day0].late_1h == 1 and late[day0].redelivered == 1
     top = [(r.rank, r.twin_id, r.messages) for r in feed.top_k_busiest_twins(spark, d).collect() if r.day == day0]
     assert sorted(top) == [(1, "t1", 4), (2, "t2", 3), (3, "t1 ", 1)]
+
+
+def test_forward_fill_lasts_to_the_end_of_the_feed(spark, tables):
+    # Made-up messages: the last one has no operation but still sets the last day.
+    d = tables(twin_updates=[
+        _msg(1, "t", 1, '[{"op":"replace","path":"/a","value":"off"}]'),
+        _msg(2, "t", 25, '[{"op":"replace","path":"/a","value":2}]'),
+        _msg(3, "t", 73, '[{"op":"remove","path":"/a"}]'),
+        _msg(4, "u", 97, "[]"),
+    ])
+    rows = {r.day.day: r.value for r in feed.daily_forward_fill(spark, d).collect()}
+    assert rows == {2: 2.0, 3: 2.0, 4: None, 5: None}

@@ -245,23 +245,21 @@ def daily_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric series resampled to one value per UTC day, carrying the last value forward.
 
     The last operation of each (series, day) is found by aggregation; a window over those
-    daily rows (at most one per day of the series) finds the next day with an operation, and
-    each daily value is repeated over the days until then. No grid is joined, and no window
-    holds more than one row per day.
+    daily rows (at most one per day of the series) finds the first day with a number and the next
+    day with an operation, and each daily value is repeated over the days until then. No grid is
+    joined. The last day is that of the whole feed, messages without an operation included.
     """
-    ops = U.operations(spark, data_dir).withColumn("day", J.utc_date("event_time"))
-    series = ops.filter(F.col("kind") == "double").groupBy("twin_id", "path").agg(F.min("day").alias("first_day"))
-    end_day = ops.agg(F.max("day")).first()[0]
-    if end_day is None:
-        return ops.select("twin_id", "path", "day", F.lit(None).cast("double").alias("value")).filter(F.lit(False))
+    end_day = read_table(spark, data_dir, "twin_updates").agg(J.utc_date(F.max("event_time"))).first()[0]
+    number = F.col("kind") == "double"
     order = F.struct("event_time", "message_id", "op_index")
-    daily = ops.join(series.select("twin_id", "path"), ["twin_id", "path"], "left_semi").groupBy("twin_id", "path", "day").agg(
-        F.max_by(F.when(F.col("kind") == "double", J.to_double("value")), order).alias("x")
+    daily = U.operations(spark, data_dir).groupBy("twin_id", "path", J.utc_date("event_time").alias("day")).agg(
+        F.max_by(F.when(number, J.to_double("value")), order).alias("x"), F.max(F.coalesce(number, F.lit(False))).alias("has_number")
     )
-    daily = daily.join(series, ["twin_id", "path"]).filter(F.col("day") >= F.col("first_day"))
-    w = Window.partitionBy("twin_id", "path").orderBy("day")
-    until = F.date_sub(F.coalesce(F.lead("day").over(w), F.date_add(F.lit(end_day), 1)), 1)
-    spans = daily.select("twin_id", "path", "day", until.alias("until"), "x")
+    series = Window.partitionBy("twin_id", "path")
+    until = F.date_sub(F.coalesce(F.lead("day").over(series.orderBy("day")), F.date_add(F.lit(end_day).cast("date"), 1)), 1)
+    first_day = F.min(F.when(F.col("has_number"), F.col("day"))).over(series)
+    spans = daily.select("twin_id", "path", "day", until.alias("until"), "x", first_day.alias("first_day"))
+    spans = spans.filter(F.col("day") >= F.col("first_day"))
     return spans.select("twin_id", "path", F.explode(F.sequence("day", "until")).alias("day"), F.col("x").alias("value"))
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from twinlake.functions import json as J
 from twinlake.session import scratch_path
 from twinlake.sources import exports as X
 from twinlake.sources.tables import read_table
@@ -101,8 +103,8 @@ class ExportLoader:
 
     State: ``lines/export_id=<id>`` holds the counted lines of each loaded run (written whole,
     so a repeated write of a run replaces it), ``ledger/`` records loaded export ids, and
-    ``current/`` holds the table derived from all loaded runs. A run is recorded only after its
-    lines are written, so a stop between the two just rewrites that run on the next load.
+    ``current/`` holds the table derived from all loaded runs. Runs are recorded last, after their
+    lines and the new current table are written, so a load that stops before is done again.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -124,7 +126,8 @@ class ExportLoader:
     def load(self, data_dir: str, only_ids=None) -> list[int]:
         """Load export runs not yet recorded (optionally only those in ``only_ids``); returns them."""
         lines = X.twin_lines(self.spark, data_dir)
-        run_times = lines.groupBy("export_id").agg(F.first("exported_at").alias("exported_at"))
+        # Runs without a usable line are recorded too, or each load would take them for new.
+        run_times = read_table(self.spark, data_dir, "twin_exports").groupBy("export_id").agg(F.min("exported_at").alias("exported_at"))
         done = self.loaded_ids()
         todo = [
             r["export_id"]
@@ -136,16 +139,14 @@ class ExportLoader:
         new = lines.filter(F.col("export_id").isin(todo)).drop("v")
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("export_id").parquet(self._path("lines")))
+        self.refresh(new.schema)
         self.spark.createDataFrame([(i,) for i in todo], "export_id bigint").write.mode("append").json(self._path("ledger"))
-        self.refresh()
         return todo
 
-    def lines(self) -> DataFrame:
-        from twinlake.functions import json as J
+    def lines(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path("lines")).withColumn("v", J.parse("doc"))
 
-        return self.spark.read.parquet(self._path("lines")).withColumn("v", J.parse("doc"))
-
-    def refresh(self) -> None:
+    def refresh(self, schema: StructType) -> None:
         """Derive the current table from all loaded runs into a new folder, then point to it.
 
         The pointer is appended last, so readers see either the previous table or the new one.
@@ -153,7 +154,7 @@ class ExportLoader:
         import uuid
 
         target = self._path(f"current/{uuid.uuid4().hex}")
-        current_table(self.lines()).write.parquet(target)
+        current_table(self.lines(schema)).write.parquet(target)
         self.spark.createDataFrame([(target,)], "path string").withColumn("at", F.current_timestamp()).write.mode(
             "append"
         ).json(self._path("pointer"))

@@ -283,7 +283,8 @@ def user_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = read_table(spark, data_dir, "twin_queries")
     q = queries.filter(F.col("user_schema").isNotNull()).select("query_id", "user_schema")
     leaves = user_schema_leaves(spark, q)
-    tops = leaves.select("user_schema", "top", "declared_type").distinct()
+    # A schema that can't be parsed declares no column.
+    tops = leaves.filter("top is not null").select("user_schema", "top", "declared_type").distinct()
     declared = q.join(F.broadcast(tops), "user_schema")
     # Sample of every query with a user schema, inferred without the null/array failure rules.
     docs = P.documents(spark, data_dir).join(q.select("query_id"), "query_id", "left_semi")
