@@ -87,3 +87,8 @@ def test_forward_fill_lasts_to_the_end_of_the_feed(spark, tables):
     ])
     rows = {r.day.day: r.value for r in feed.daily_forward_fill(spark, d).collect()}
     assert rows == {2: 2.0, 3: 2.0, 4: None, 5: None}
+
+
+def test_unreadable_patches_are_kept_with_a_reason(spark, tables):
+    bad = feed.unreadable_patches(spark, tables(twin_updates=FEED)).collect()
+    assert [(r.message_id, r.patch) for r in bad] == [(7, FEED[7][-1])] and bad[0].reason
