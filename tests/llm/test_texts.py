@@ -182,6 +182,22 @@ def test_duplicate_classes_by_brute_force(spark, data_root):
     assert got == {i: root(i) for i in sets}
 
 
+def test_copies_that_match_only_their_source_form_one_class(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for group in range(3):
+        source = [f"w{n}" for n in rng.integers(0, 10**9, 120)]
+        for copy in range(50):
+            words = list(source)
+            if copy:
+                # Made-up edits: two words, which leaves a copy 0.84 like its source and mostly 0.71 like the others.
+                words[rng.integers(5, 50)], words[rng.integers(60, 110)] = f"a{copy}", f"b{copy}"
+            rows.append((50 * group + copy, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i // 50 * 50 for i, _ in rows}
+
+
 def test_duplicates_of_odd_rows(spark, odd):
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(odd).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}

@@ -8,7 +8,7 @@ Jaccard similarity. About ``k log k`` darts fill all ``k`` coordinates, whatever
 
 Equal texts form one class from the start and only their first document goes on. Texts that
 agree in a whole band of coordinates meet in a bucket. There every text is compared with one
-leader, not with all others; those that don't match it meet again in narrower buckets. Matches
+leader, the text that meets most others; those that don't match it meet again in narrower buckets. Matches
 are confirmed on the full shingle sets, and linked texts form a class.
 """
 
@@ -172,9 +172,7 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
     entries = signed.select("id", F.posexplode("keys").alias("band", "key"))
     sets = links = None
     for other in range(1, BANDS + 1):
-        lead = entries.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("leader"), F.count(F.lit(1)).alias("n"))
-        near = entries.join(lead.filter("n > 1").drop("n"), "key").filter("id != leader")
-        near = cut_lineage(near.select("id", "leader", F.col("band").cast("byte").alias("band")))
+        near = _with_leaders(entries)
         if sets is None:
             pairs = _sharing_bands(near, signed)
             sets = _shingle_sets(texts, near, pairs)
@@ -192,6 +190,21 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
     return links
 
 
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """Each text (id, leader, band) of a shared bucket, with the text that leads the bucket.
+
+    The leader is the text that meets most others over all its buckets. Copies that were changed
+    each in its own way may match the text they came from but not one another; that text leads.
+    """
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = cut_lineage(entries.join(shared, "key"))
+    # The low bits, from the id's hash, part those that meet equally many.
+    rank = F.shiftleft(F.sum("n"), 20) + F.xxhash64("id").bitwiseAND(F.lit(0xFFFFF))
+    ranked = met.join(met.groupBy("id").agg(rank.alias("rank")), "id")
+    near = met.join(ranked.groupBy("key").agg(F.max_by("id", "rank").alias("leader")), "key").filter("id != leader")
+    return cut_lineage(near.select("id", "leader", F.col("band").cast("byte").alias("band")))
+
+
 def _sharing_bands(near: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (id, leader) of ``near`` that share enough bands to be worth a comparison.
 
