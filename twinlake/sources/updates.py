@@ -17,6 +17,12 @@ from twinlake.sources.tables import read_table
 OPS = ("add", "replace", "remove")
 
 
+def first_delivery() -> F.Column:
+    """Aggregate: the earliest delivery in a group, by the order that ``dedupe_updates`` describes."""
+    no_model = F.col("model_id").isNull().alias("no_model")
+    return F.min(F.struct("enqueued_at", "patch", no_model, "model_id", "twin_id", "event_time"))
+
+
 def dedupe_updates(updates: DataFrame) -> DataFrame:
     """One row per message id: the earliest delivery (ties by the smaller patch), with a delivery count.
 
@@ -24,9 +30,8 @@ def dedupe_updates(updates: DataFrame) -> DataFrame:
     model id wins, then by model id, twin id and event time, which makes the choice stable.
     Columns: message_id, twin_id, model_id, event_time, enqueued_at, patch, deliveries.
     """
-    no_model = F.col("model_id").isNull().alias("no_model")
     first = updates.groupBy("message_id").agg(
-        F.min(F.struct("enqueued_at", "patch", no_model, "model_id", "twin_id", "event_time")).alias("m"),
+        first_delivery().alias("m"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     return first.select(
@@ -51,17 +56,17 @@ def patch_problem(patch) -> F.Column:
     return F.when(problem.isNotNull(), problem).when(~J.is_array(J.parse(p)), F.lit("not_array"))
 
 
-def explode_operations(msgs: DataFrame) -> DataFrame:
+def explode_operations(msgs: DataFrame, *keep: str) -> DataFrame:
     """One row per valid patch operation, in patch order.
 
     An element is an operation when it is an object with a string ``op`` of add, replace or
     remove (exact case), a string ``path``, and for add and replace a ``value`` key.
     Columns: message_id, op_index, twin_id, model_id, event_time, enqueued_at, op, path,
-    value (variant, NULL for remove), value_json, kind.
+    value (variant, NULL for remove), value_json, kind, and before value those named in ``keep``.
     """
     arr = J.as_array(J.parse("patch"))
     exploded = msgs.select(
-        "message_id", "twin_id", "model_id", "event_time", "enqueued_at",
+        "message_id", "twin_id", "model_id", "event_time", "enqueued_at", *keep,
         F.posexplode(arr).alias("op_index", "e"),
     )
     # Stage the element's parts as columns so each is computed once per element.
@@ -73,7 +78,7 @@ def explode_operations(msgs: DataFrame) -> DataFrame:
     ok = F.col("m").isNotNull() & F.col("op").isin(*OPS) & F.col("path").isNotNull() & ((F.col("op") == "remove") | has_value)
     out = parts.filter(ok).select(
         "message_id", F.col("op_index").cast("int").alias("op_index"), "twin_id", "model_id", "event_time", "enqueued_at",
-        "op", "path", F.when(F.col("op") != "remove", F.col("m")["value"]).alias("value"),
+        "op", "path", *keep, F.when(F.col("op") != "remove", F.col("m")["value"]).alias("value"),
     )
     return J.with_kind(out.withColumn("value_json", J.to_json("value")))
 

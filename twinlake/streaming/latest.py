@@ -1,34 +1,22 @@
 """Latest twin property values maintained from the update feed read as a stream.
 
-The stream keeps one aggregate per (twin_id, path) in its checkpointed state: the greatest
-(event_time, message_id, op_index) operation seen. Taking a maximum is idempotent, so a
-redelivered message (same id, same operations) cannot change a value, and late rows win only
-if they are newer. Every micro-batch appends the keys it changed to ``changes/batch=<id>``
-(overwritten as a whole on replay); the table is the newest change per key.
+The stream keeps the first delivery of every message in its checkpointed state. That is a
+minimum, so it depends neither on the order of deliveries nor on how batches are cut. Every
+micro-batch appends the messages it changed to ``changes/batch=<id>`` (overwritten as a whole on
+replay). A message's earliest entry there counts, and the newest operation per key is the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinlake.session import scratch_path
 from twinlake.sources import updates as U
 from twinlake.sources.tables import read_stream
 
-COLUMNS = ("twin_id", "path", "value_json", "kind", "removed", "updated_at", "message_id")
-
-
-def _winners(ops: DataFrame) -> DataFrame:
-    return ops.groupBy("twin_id", "path").agg(
-        F.max(F.struct("event_time", "message_id", "op_index", "op", "value_json", "kind")).alias("w")
-    )
-
-
 def start_latest(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
     stream = read_stream(spark, data_dir, "twin_updates")
-    ops = U.explode_operations(stream.withColumn("deliveries", F.lit(1)))
-    agg = _winners(ops)
+    agg = stream.groupBy("message_id").agg(U.first_delivery().alias("m")).select("message_id", "m.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
@@ -39,17 +27,8 @@ def start_latest(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: s
 
 
 def current_values(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    best = changes.groupBy("twin_id", "path").agg(F.max("w").alias("w"))
-    return best.select(
-        "twin_id",
-        "path",
-        F.col("w.value_json").alias("value_json"),
-        F.col("w.kind").alias("kind"),
-        (F.col("w.op") == "remove").alias("removed"),
-        F.col("w.event_time").alias("updated_at"),
-        F.col("w.message_id").alias("message_id"),
-    )
+    messages = U.dedupe_updates(spark.read.parquet(f"{out_dir}/changes"))
+    return U.latest_by_key(U.explode_operations(messages)).drop("op_index", "op")
 
 
 def latest_property_stream(spark: SparkSession, data_dir: str) -> DataFrame:
