@@ -160,8 +160,8 @@ def test_dart_minhash_estimates_weighted_similarity():
     assert len(few) == near_duplicates.BANDS * near_duplicates.ROWS and (few != 0).all()
 
 
-def test_duplicate_classes_by_brute_force(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+def plain_classes(docs):
+    """The class of every document, from a comparison of all pairs that share a shingle."""
     sets = {r.doc_id: set(near_duplicates.shingles(r.text).tolist()) for r in docs.collect()}
     holders, shared, parent = collections.defaultdict(list), collections.Counter(), {i: i for i in sets}
     for i, s in sorted(sets.items()):
@@ -178,8 +178,48 @@ def test_duplicate_classes_by_brute_force(spark, data_root):
         if n >= 0.8 * (len(sets[a]) + len(sets[b]) - n):
             x, y = root(a), root(b)
             parent[max(x, y)] = min(x, y)
+    return {i: root(i) for i in sets}
+
+
+def test_duplicate_classes_by_brute_force(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == plain_classes(docs)
+
+
+def made_up_words(rng, n):
+    return [f"w{x}" for x in rng.integers(0, 10**9, n)]
+
+
+def edited_copies(rng):
+    """Made-up copies of one text, each with one to three words changed in its own way."""
+    source = made_up_words(rng, 150)
+    for _ in range(200):
+        words = list(source)
+        for at in rng.integers(5, 145, rng.integers(1, 4)):
+            words[at] = made_up_words(rng, 1)[0]
+        yield words
+
+
+def pairs_around_a_passage(rng):
+    """Made-up pairs of texts 0.82 alike; all the texts share a passage of five sixths."""
+    passage = made_up_words(rng, 170)
+    for _ in range(100):
+        words = passage + made_up_words(rng, 34)
+        yield words
+        # Four changed words, far apart, change 20 of 200 shingles.
+        yield [f"x{w}" if at in (20, 60, 100, 190) else w for at, w in enumerate(words)]
+
+
+@pytest.mark.parametrize("family", [edited_copies, pairs_around_a_passage])
+def test_crowded_families_by_brute_force(spark, family):
+    rng = np.random.default_rng(7)
+    texts = [" ".join(words) for _ in range(3) for words in family(rng)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
-    assert got == {i: root(i) for i in sets}
+    want = plain_classes(docs)
+    assert len(set(want.values())) < len(texts)
+    assert got == want
 
 
 def test_copies_that_match_only_their_source_form_one_class(spark):

@@ -8,8 +8,9 @@ Jaccard similarity. About ``k log k`` darts fill all ``k`` coordinates, whatever
 
 Equal texts form one class from the start and only their first document goes on. Texts that
 agree in a whole band of coordinates meet in a bucket. There every text is compared with one
-leader, the text that meets most others; those that don't match it meet again in narrower buckets. Matches
-are confirmed on the full shingle sets, and linked texts form a class.
+leader, the text that meets most others. Texts of different classes that are alike all the same
+meet in their rarest shingles. Matches are confirmed on the full shingle sets, and linked texts
+form a class.
 """
 
 from __future__ import annotations
@@ -152,6 +153,10 @@ def _packed(texts: pd.Series) -> pd.Series:
     return pd.Series([np.unique(shingles(t).astype(np.uint32)).tobytes() for t in texts], dtype=object)
 
 
+def _unpacked(sets: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(s, np.int32) for s in sets], dtype=object)
+
+
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     sets = ((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(left, right))
     return pd.Series([similarity(a, b) for a, b in sets], dtype="float64")
@@ -166,33 +171,57 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, threshold: float = SIMILA
     """Links (src, dst) between the texts of ``signed`` (id, keys) that are ``threshold`` alike.
 
     The links join every class, but aren't all its pairs. In a bucket each text is compared with
-    one leader. Those that don't match it, and share the bucket by a passage or by chance, meet
-    again in narrower buckets of two bands, another second band each time; few ever do.
+    one leader, which joins most of a large group at little cost. Whatever is alike but still lies
+    in two classes is then found by ``links_across``.
     """
     entries = signed.select("id", F.posexplode("keys").alias("band", "key"))
-    sets = links = None
-    for other in range(1, BANDS + 1):
-        near = _with_leaders(entries)
-        if sets is None:
-            pairs = _sharing_bands(near, signed)
-            sets = _shingle_sets(texts, near, pairs)
-        else:
-            pairs = near.select("id", "leader").distinct()
-        both = pairs.join(sets.withColumnRenamed("set", "a"), "id").join(sets.select(F.col("id").alias("leader"), F.col("set").alias("b")), "leader")
-        found = cut_lineage(both.filter(F.pandas_udf(_alike, "double")("a", "b") >= threshold).select("id", "leader"))
-        new = found.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
-        links = new if links is None else links.unionByName(new)
-        rest = near.join(found, ["id", "leader"], "left_anti").select("id", F.col("band").cast("int").alias("band"))
-        second = F.get("keys", (F.col("band") + other) % BANDS)
-        entries = cut_lineage(rest.join(signed, "id").select("id", "band", F.xxhash64(F.get("keys", "band"), second).alias("key")))
-        if entries.isEmpty():
-            break
-    return links
-
-
-def _with_leaders(entries: DataFrame) -> DataFrame:
+    near, met = _with_leaders(entries)
+    pairs = _sharing_bands(near, signed)
+    sets = _shingle_sets(texts, met)
+    links = _confirmed(pairs.select(F.col("id").alias("src"), F.col("leader").alias("dst")), sets, threshold)
+    label = components(sets.select("id"), links, "id")
+    return links.unionByName(links_across(sets.join(label, "id"), threshold))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (src, dst) whose shingle sets are ``threshold`` alike."""
+    both = pairs.join(sets.select(F.col("id").alias("src"), F.col("set").alias("a")), "src")
+    both = both.join(sets.select(F.col("id").alias("dst"), F.col("set").alias("b")), "dst")
+    return cut_lineage(both.filter(F.pandas_udf(_alike, "double")("a", "b") >= threshold).select("src", "dst"))
+
+
+def links_across(sets: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """All links (src, dst) between texts of ``sets`` (id, set, label) that differ in their label.
+
+    Shingles are put in one order for all texts: first those found under a single label, then the
+    rarest. Two texts that are alike share so many that the first one they share comes early in
+    both, so only texts that meet in an early shingle are compared. A passage that many texts
+    share comes late and brings none together.
+    """
+    size = (F.length("set") / 4).cast("int")
+    marks = cut_lineage(sets.select("id", "label", size.alias("size"), F.explode(F.pandas_udf(_unpacked, "array<int>")("set")).alias("mark")))
+    across = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
+    ranked = marks.join(across.select("mark", "n"), "mark").groupBy("id", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "mark"))).alias("marks"))
+    # A text's place ``at`` counts all its shingles, also those that no other label has.
+    early = ranked.select("id", "label", "size", F.posexplode("marks").alias("nth", "m"), (F.col("size") - F.size("marks")).alias("before"))
+    early = early.select("id", "label", "size", F.col("m.mark").alias("mark"), (F.col("before") + F.col("nth")).alias("at"))
+    early = cut_lineage(early.filter(F.col("at") <= (1 - threshold) * F.col("size") + 1e-6))
+    # Of two labels one isn't the most common at this shingle: a large class isn't paired with itself.
+    most = early.groupBy("mark", "label").count().groupBy("mark").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
+    few = early.join(most.filter("labels > 1"), "mark").filter("label != most")
+    few = few.select("mark", *[F.col(c).alias(f"{c}_") for c in ("id", "label", "size", "at")])
+    shared = F.least(F.col("size") - F.col("at"), F.col("size_") - F.col("at_"))
+    enough = shared >= threshold / (1 + threshold) * (F.col("size") + F.col("size_")) - 1e-6
+    met = few.join(early, "mark").filter((F.col("label") != F.col("label_")) & enough)
+    pairs = cut_lineage(met.select(F.greatest("id", "id_").alias("src"), F.least("id", "id_").alias("dst")).distinct())
+    return _confirmed(pairs, sets, threshold)
+
+
+def _with_leaders(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each text (id, leader, band) of a shared bucket, with the text that leads the bucket.
 
+    The second table holds the texts (id) that share enough buckets to be like another text.
+
     The leader is the text that meets most others over all its buckets. Copies that were changed
     each in its own way may match the text they came from but not one another; that text leads.
     """
@@ -202,7 +231,8 @@ def _with_leaders(entries: DataFrame) -> DataFrame:
     rank = F.shiftleft(F.sum("n"), 20) + F.xxhash64("id").bitwiseAND(F.lit(0xFFFFF))
     ranked = met.join(met.groupBy("id").agg(rank.alias("rank")), "id")
     near = met.join(ranked.groupBy("key").agg(F.max_by("id", "rank").alias("leader")), "key").filter("id != leader")
-    return cut_lineage(near.select("id", "leader", F.col("band").cast("byte").alias("band")))
+    often = met.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
+    return cut_lineage(near.select("id", "leader", F.col("band").cast("byte").alias("band"))), cut_lineage(often)
 
 
 def _sharing_bands(near: DataFrame, signed: DataFrame) -> DataFrame:
@@ -219,12 +249,11 @@ def _sharing_bands(near: DataFrame, signed: DataFrame) -> DataFrame:
     return cut_lineage(often.unionByName(once.filter(shared >= SHARED_BANDS).select("id", "leader")))
 
 
-def _shingle_sets(texts: DataFrame, near: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The packed shingles (id, set) of every text that the first round or a later one may compare."""
-    again = near.groupBy("id").count().filter(F.col("count") >= SHARED_BANDS).select("id")
-    wanted = cut_lineage(again.union(pairs.select("id")).union(pairs.select("leader")).distinct())
+def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The packed shingles (id, set) of the texts in ``wanted`` (id)."""
     # Half of each hash tells shingles of two texts apart.
-    return cut_lineage(texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set")))
+    sets = texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set"))
+    return cut_lineage(sets.dropDuplicates(["id"]))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
