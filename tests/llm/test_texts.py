@@ -83,6 +83,21 @@ def test_ngrams():
     assert list(language.letters("A-- b!")) == [0, ord("a"), 0, ord("b"), 0]
 
 
+def test_languages_of_one_script(spark):
+    # Made-up sentences of everyday words in languages that share their letters.
+    texts = {
+        "ru": "это был хороший день и мы пошли в город чтобы купить хлеб и молоко",
+        "bg": "това беше хубав ден и ние отидохме в града за да купим хляб и мляко",
+        "ar": "كان هذا يوما جميلا وذهبنا إلى المدينة لشراء الخبز والحليب",
+        "fa": "این روز خوبی بود و ما به شهر رفتیم تا نان و شیر بخریم",
+    }
+    new = {"ru": "мы купить хотим хороший хлеб", "bg": "ние да купим искаме хубав хляб", "ar": "ذهبنا لشراء الحليب إلى المدينة", "fa": "ما نان خوبی بخریم و به شهر رفتیم"}
+    learned = language.profiles(spark.createDataFrame([(t, k) for k, t in texts.items()], "text string, lang string"))
+    found = language.identify(spark.createDataFrame([(t, k) for k, t in new.items()], "text string, lang string"), learned).collect()
+    assert {r.lang: r.lang_pred for r in found} == {k: k for k in new}
+    assert len(language.ngrams("день")[0]) == 4 + 4 + 3  # each letter, pair and triple is its own
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")

@@ -24,10 +24,8 @@ CHUNK_CHARS = 2_000_000
 PROFILE_SIZE = 400
 # Languages with less than this share of the training documents get no profile: at most 1000 do.
 MIN_SHARE = 0.001
-# Letters are numbered by code point up to here; rarer ones share a number. 0 parts the words.
-LETTERS = 0x250
-_BITS = 10
-_OTHER = LETTERS
+# Every letter is its code point, so three of them fit into one 64-bit n-gram. 0 parts the words.
+_BITS = 21
 
 
 def _letter_table() -> np.ndarray:
@@ -35,9 +33,7 @@ def _letter_table() -> np.ndarray:
     table = np.zeros(0x110000, dtype=np.int32)
     for c in range(0x110000):
         if unicodedata.category(chr(c))[0] == "L":
-            low = ord(chr(c).lower()[0])
-            # Scripts beyond the Latin blocks keep their block of 64 code points apart.
-            table[c] = low if low < LETTERS else _OTHER + 1 + (low >> 6) % ((1 << _BITS) - _OTHER - 1)
+            table[c] = ord(chr(c).lower()[0])
     return table
 
 
@@ -45,7 +41,7 @@ _table: np.ndarray | None = None
 
 
 def letters(text: str) -> np.ndarray:
-    """The letters of ``text`` as small numbers, each run of other characters as a single 0."""
+    """The letters of ``text`` as small letters' code points, each run of other characters as a single 0."""
     global _table
     if _table is None:
         _table = _letter_table()
@@ -57,9 +53,9 @@ def letters(text: str) -> np.ndarray:
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of one to three letters in ``text`` and how often each occurs."""
-    a = letters(text)
+    a = letters(text).astype(np.int64)
     if not a.any():
-        return np.empty(0, np.int32), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     two = (a[:-1] << _BITS) | a[1:]
     three = (two[:-1] << _BITS) | a[2:]
     # A gram of fewer letters has zeros in front, so those that start with a gap count only once.
@@ -89,7 +85,7 @@ def profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts, "docs": 0})
                 yield pd.DataFrame({"lang": [lang], "gram": [-1], "n": [0], "docs": [len(texts)]})
 
-    sums = known.mapInPandas(count, "lang string, gram int, n long, docs long").groupBy("lang", "gram").agg(
+    sums = known.mapInPandas(count, "lang string, gram long, n long, docs long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("docs"), F.desc("n"), "gram"))
@@ -112,7 +108,7 @@ def identify(docs: DataFrame, learned: dict[str, list[int]], size: int = PROFILE
     and 0. Equal distances go to the first language by name. Texts are read whole.
     """
     names = sorted(learned)
-    grams = np.array(sorted({g for p in learned.values() for g in p}), dtype=np.int32)
+    grams = np.array(sorted({g for p in learned.values() for g in p}), dtype=np.int64)
     places = np.full((len(names), len(grams) + 1), -1, dtype=np.int32)
     for k, name in enumerate(names):
         places[k, np.searchsorted(grams, learned[name])] = np.arange(len(learned[name]))
