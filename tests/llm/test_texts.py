@@ -54,6 +54,15 @@ def test_quality_keeps_clean_prose(spark, data_root):
     assert all(r.kept for r in got if labels[r.doc_id])
 
 
+def test_quality_rejects_texts_without_common_words(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang", "text")
+    # Made-up word lists: letters as in prose, but no word that a language uses often.
+    rng = np.random.default_rng(3)
+    lists = [(-1 - i, lang, " ".join("".join(rng.choice([*"etaoinshrdlu"], rng.integers(6, 10))) for _ in range(300)) + ".") for i, lang in enumerate(["en", "fr", "de", "es"])]
+    got = quality.judge(docs.unionByName(spark.createDataFrame(lists, docs.schema)), "doc_id").filter("doc_id < 0").collect()
+    assert len(got) == 4 and not any(r.kept or r.base_failed or r.char_distance > quality.MAX_CHAR_DISTANCE for r in got)
+
+
 def test_divergence_of_equal_and_disjoint_use(spark):
     a, b = "aa bb cc dd " * 30, "EE FF GG HH " * 30
     docs = spark.createDataFrame([(1, a, "x"), (2, b, "x"), (3, a, "y")], "doc_id long, text string, lang string").repartition(2)

@@ -21,14 +21,12 @@ CLASSES = {"n_symbols": r"[^#*$%&|<>]+", "_upper": r"[^\p{Lu}]+", "_digit": r"[^
 # A language needs this share of all labelled words to get a reference, so there are at most 200.
 MIN_LANGUAGE_SHARE = 0.005
 COMMON_WORDS = 20
-# The common words of a language are short. Longer ones all count as one "other word".
-COMMON_WORD_CHARS = 4
 # Guards: shorter texts have histograms too coarse to judge.
 MIN_CHARS, MIN_WORDS = 200, 50
-MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.45
+# Clean texts reach a word distance of 0.31; one without any common word has 0.33 or more where
+# the common words make up a fifth of a language.
+MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.32
 
-# Stands for every longer word: as long as they are, so no short word is equal to it.
-_LONG = "_other_"
 REFERENCE = "array<struct<lang:string,classes:array<double>,words:map<string,double>,share:double>>"
 
 
@@ -49,12 +47,11 @@ def language_references(docs: DataFrame, top: int = COMMON_WORDS) -> DataFrame:
     chars = chars.groupBy("lang").agg(F.sum("chars").alias("chars"), *[F.sum(n).alias(n) for n in names])
     rest = F.col("chars") - sum((F.col(n) for n in names[1:]), F.col(names[0]))
     chars = chars.select("lang", F.transform(F.array(*names, rest), lambda c: c / F.col("chars")).alias("classes"))
-    short = F.regexp_replace("text", r"[^ \x09-\x0D]{%d,}" % (COMMON_WORD_CHARS + 1), _LONG)
-    words = known.select("lang", F.explode(F.split(short, WHITE)).alias("w")).filter("w != ''").groupBy("lang", "w").count()
+    words = known.select("lang", F.explode(F.split("text", WHITE)).alias("w")).filter("w != ''").groupBy("lang", "w").count()
     w = Window.partitionBy("lang")
     words = words.select("lang", "w", "count", F.sum("count").over(w).alias("n"))
-    words = words.withColumn("rank", F.row_number().over(w.orderBy(F.col("w") == _LONG, F.desc("count"), "w")))
-    words = words.filter((F.col("rank") <= top) & (F.col("w") != _LONG)).groupBy("lang", "n").agg(
+    words = words.withColumn("rank", F.row_number().over(w.orderBy(F.desc("count"), "w")))
+    words = words.filter(F.col("rank") <= top).groupBy("lang", "n").agg(
         F.map_from_entries(F.collect_list(F.struct("w", F.col("count") / F.col("n")))).alias("words"), (F.sum("count") / F.col("n")).alias("share")
     )
     words = words.withColumn("total", F.sum("n").over(Window.partitionBy())).filter(F.col("n") >= MIN_LANGUAGE_SHARE * F.col("total"))
