@@ -33,6 +33,18 @@ def test_repeated_runs_of_a_host_are_dropped(spark):
     assert got == {**{i: f"text number {i} is about {i * 7}" for i in range(3)}, 3: notice, 4: "", 5: notice + " twice saved", 6: notice + " twice saved"}
 
 
+def test_edited_copies_and_shared_passages_stay(spark):
+    # Made-up pages without an article: a notice on all, edited copies of one text, a quotation on two pages.
+    notice = "all rights are with the owner of this site and nobody else"
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    copies = [" ".join(w if i != 10 + 5 * k else f"edit{k}" for i, w in enumerate(words("copy", 40))) for k in range(4)]
+    quoting = [" ".join(words(f"own{k}x", 12) + (words("quote", 15) if k < 2 else [])) for k in range(5)]
+    rows = [(i, "http://a.example/", page(f"<p>{t}</p><p>{notice}</p>")) for i, t in enumerate(quoting)]
+    rows += [(10 + i, "http://b.example/", page(f"<p>{t}</p>")) for i, t in enumerate(copies)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict(enumerate(quoting)), **{10 + i: t for i, t in enumerate(copies)}}
+
+
 def test_neighbours_by_brute_force(spark):
     rng = np.random.default_rng(3)
     v = rng.normal(size=(400, 24)).round(2)
