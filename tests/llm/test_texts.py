@@ -107,6 +107,16 @@ def test_languages_of_one_script(spark):
     assert len(language.ngrams("день")[0]) == 4 + 4 + 3  # each letter, pair and triple is its own
 
 
+def test_small_languages_are_learned(spark):
+    # Made-up corpus: one text in 3000 is Dutch.
+    dutch = "het was een mooie dag en wij gingen naar de stad om brood en melk te kopen"
+    docs = spark.createDataFrame([(RUNNING, "en")] * 2999 + [(dutch, "nl")], "text string, lang string")
+    learned = language.profiles(docs)
+    assert set(learned) == {"en", "nl"}
+    assert language.identify(spark.createDataFrame([("wij kopen melk en brood",)], "text string"), learned).first().lang_pred == "nl"
+    assert {r.lang for r in quality.language_references(docs).collect()} == {"en", "nl"}
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 CHUNK_CHARS = 2_000_000
 PROFILE_SIZE = 400
-# Languages with less than this share of the training documents get no profile: at most 1000 do.
-MIN_SHARE = 0.001
 # Every letter is its code point, so three of them fit into one 64-bit n-gram. 0 parts the words.
 _BITS = 21
 
@@ -82,22 +80,13 @@ def profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
                 # Texts are counted a few at a time, which bounds the memory of a large batch.
                 for _, some in texts.groupby(texts.str.len().cumsum() // CHUNK_CHARS):
                     grams, counts = ngrams("\n".join(some))
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts, "docs": 0})
-                yield pd.DataFrame({"lang": [lang], "gram": [-1], "n": [0], "docs": [len(texts)]})
-
-    sums = known.mapInPandas(count, "lang string, gram long, n long, docs long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("docs"), F.desc("n"), "gram"))
-    rows = sums.withColumn("rank", rank).filter(F.col("rank") <= size + 1)
-    # The row of rank 1 holds the language's number of documents.
-    share = F.max("docs").over(Window.partitionBy("lang"))
-    rows = rows.withColumn("share", share).groupBy("lang").agg(
-        F.max("share").alias("docs"), F.sort_array(F.collect_list(F.struct("rank", "gram"))).alias("grams")
-    )
-    total = F.sum("docs").over(Window.partitionBy())
-    rows = rows.withColumn("total", total).filter(F.col("docs") >= MIN_SHARE * F.col("total"))
-    return {r["lang"]: [g["gram"] for g in r["grams"][1:]] for r in rows.collect()}
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+
+    sums = known.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    rows = sums.withColumn("rank", rank).filter(F.col("rank") <= size)
+    rows = rows.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram"))).alias("grams"))
+    return {r["lang"]: [g["gram"] for g in r["grams"]] for r in rows.collect()}
 
 
 def identify(docs: DataFrame, learned: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
@@ -108,19 +97,22 @@ def identify(docs: DataFrame, learned: dict[str, list[int]], size: int = PROFILE
     and 0. Equal distances go to the first language by name. Texts are read whole.
     """
     names = sorted(learned)
-    grams = np.array(sorted({g for p in learned.values() for g in p}), dtype=np.int64)
-    places = np.full((len(names), len(grams) + 1), -1, dtype=np.int32)
-    for k, name in enumerate(names):
-        places[k, np.searchsorted(grams, learned[name])] = np.arange(len(learned[name]))
+    # All profiles in one table sorted by n-gram, so its size grows with the profiles alone.
+    every = np.array([g for k in names for g in learned[k]], dtype=np.int64)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    owner = np.repeat(np.arange(len(names)), [len(learned[k]) for k in names])[order]
+    place = np.array([i for k in names for i in range(len(learned[k]))], dtype=np.int64)[order]
 
     def nearest(text: str | None) -> tuple[str, float]:
         own = _ranked(*ngrams(text or ""), size)
         if not len(own) or not names:
             return UNKNOWN, 0.0
-        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-        known = grams[at] == own
-        place = places[:, np.where(known, at, len(grams))]
-        far = np.where(place < 0, size, np.abs(place - np.arange(len(own)))).sum(axis=1)
+        first = np.searchsorted(every, own)
+        found = np.searchsorted(every, own, side="right") - first
+        rank = np.repeat(np.arange(len(own)), found)
+        at = np.arange(len(rank)) + np.repeat(first - np.cumsum(found) + found, found)
+        far = size * len(own) - np.bincount(owner[at], size - np.abs(place[at] - rank), len(names))
         best = int(far.argmin())
         return names[best], float(1 - far[best] / (size * len(own)))
 

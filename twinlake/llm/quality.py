@@ -18,8 +18,6 @@ WHITE = r"[ \x09-\x0D]+"
 # What to delete to leave one character class, in the order of the histogram. The last class is
 # all the rest, mostly small letters and blanks.
 CLASSES = {"n_symbols": r"[^#*$%&|<>]+", "_upper": r"[^\p{Lu}]+", "_digit": r"[^\p{Nd}]+", "_mark": r"""[^.,;:!?'"()\-]+"""}
-# A language needs this share of all labelled words to get a reference, so there are at most 200.
-MIN_LANGUAGE_SHARE = 0.005
 COMMON_WORDS = 20
 # Guards: shorter texts have histograms too coarse to judge.
 MIN_CHARS, MIN_WORDS = 200, 50
@@ -38,8 +36,7 @@ def _classes(text: str) -> list[Column]:
 def language_references(docs: DataFrame, top: int = COMMON_WORDS) -> DataFrame:
     """One row per language: its class shares, its ``top`` common words' shares and their sum.
 
-    All documents with a language and a text count. A language below ``MIN_LANGUAGE_SHARE`` of
-    the words gets no row.
+    All documents with a language and a text count, however few a language has.
     """
     known = docs.filter("lang is not null and text is not null").select("lang", "text")
     names = [f"c{i}" for i in range(len(CLASSES))]
@@ -54,7 +51,6 @@ def language_references(docs: DataFrame, top: int = COMMON_WORDS) -> DataFrame:
     words = words.filter(F.col("rank") <= top).groupBy("lang", "n").agg(
         F.map_from_entries(F.collect_list(F.struct("w", F.col("count") / F.col("n")))).alias("words"), (F.sum("count") / F.col("n")).alias("share")
     )
-    words = words.withColumn("total", F.sum("n").over(Window.partitionBy())).filter(F.col("n") >= MIN_LANGUAGE_SHARE * F.col("total"))
     return words.join(chars, "lang").select("lang", "classes", "words", "share")
 
 
