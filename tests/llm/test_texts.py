@@ -332,3 +332,19 @@ def test_license_rules(spark, odd):
     got = licenses.scan(spark.createDataFrame(rows, "text string, want string")).collect()
     assert [r.licenses for r in got] == [[k] if k else [] for _, k in rows]
     assert licenses.scan(odd).count() == odd.count()
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice. Redistributions in
+binary form must reproduce the above copyright notice. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+NAMES = "Neither the name of the owner may be used to endorse or promote products derived from this software."
+
+
+def test_both_bsd_licenses_in_one_text(spark):
+    two, three = BSD.format(""), BSD.format(NAMES)
+    notices = "a is released under the BSD 2-Clause License. b is released under the BSD 3-Clause License."
+    both = ["bsd-2", "bsd-3"]
+    want = {two: ["bsd-2"], three: ["bsd-3"], notices: both, f"{two}\n{three}": both, f"{three}\n{two}": both,
+            f"{three}\nc is released under the BSD 2-Clause License.": both}
+    got = licenses.scan(spark.createDataFrame([(t, t) for t in want], "text string, key string")).collect()
+    assert {r.key: r.licenses for r in got} == want

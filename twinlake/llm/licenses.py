@@ -66,8 +66,8 @@ RULES = [
     ("gpl-3.0", ("gpl-free", "gpl-version-3")),
     ("unlicense", ("unlicense",)),
 ]
-# A longer rule takes the place of the one it contains.
-INSTEAD = {"bsd-2": "bsd-3"}
+# A sentence that may not lie between those of a full text: with it, they state a longer license.
+WITHOUT = {"bsd-2": "bsd-names"}
 
 # Every sentence holds one of these, so other texts needn't be reduced to words.
 HINT = r"(?i)licen[sc]e|subject\s+to|permission|redistribution|software|version|terms\s+and|under|cc0|zero"
@@ -95,11 +95,12 @@ def scan(docs: DataFrame) -> DataFrame:
     told = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     holds = {}
     for name, sentences in RULES:
-        order = " (?:.* )?".join(s.replace(".", r"\.") for s in sentences)
+        between = rf"(?:(?!{WITHOUT[name]} )\S+ )*" if name in WITHOUT else "(?:.* )?"
+        order = f" {between}".join(s.replace(".", r"\.") for s in sentences)
         holds.setdefault(name, []).append(told.rlike(f" {order} "))
     any_of = lambda tests: tests[0] if len(tests) == 1 else tests[0] | any_of(tests[1:])
     holds = {name: any_of(tests) for name, tests in holds.items()}
-    stated = [F.when(test & ~holds[INSTEAD[name]] if name in INSTEAD else test, F.lit(name)) for name, test in sorted(holds.items())]
+    stated = [F.when(test, F.lit(name)) for name, test in sorted(holds.items())]
     licenses = F.when(F.size("sentence_ids") > 0, F.array_compact(F.array(*stated))).otherwise(F.array().cast("array<string>"))
     return d.select(*rest, "sentence_ids", licenses.alias("licenses"))
 
