@@ -3,6 +3,7 @@
 import collections
 import itertools
 import os
+import random
 import re
 import zlib
 
@@ -314,6 +315,30 @@ def test_packing_is_an_exact_round_trip(spark, odd):
     assert max(ends.values()) <= 512
 
 
+def test_packing_is_the_same_in_any_session(spark, monkeypatch):
+    # Texts of all lengths, a third of them with a copy, and one with forty more.
+    rng = random.Random(2)
+    rows = [(i, "a b " * rng.randint(0, 400)) for i in range(400)]
+    docs = spark.createDataFrame(rows + rows[:130] + rows[:1] * 40, "doc_id long, text string").repartition(5)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    results = []
+    for partitions in ("3", "150"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(map(tuple, packing.pack(docs, vocabulary).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1] and len({(r[5], r[6]) for r in results[0]}) == len(results[0])
+    held = collections.Counter((r[5], r[0], r[1]) for r in results[0])
+    assert max(held.values()) == 1
+    assert sum(r[2] for r in results[0]) > 0.95 * 2048 * len({r[5] for r in results[0]})
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    small = packing.pack(docs, vocabulary).collect()
+    assert collections.Counter(r[:5] for r in small) == collections.Counter(r[:5] for r in results[0])
+    assert max(collections.Counter((r.sequence_id, r.doc_id, r.start) for r in small).values()) == 1
+    assert packing.pack(docs.limit(0), vocabulary).count() == 0
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files. {} THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
 WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""

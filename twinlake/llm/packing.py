@@ -3,9 +3,9 @@
 Documents become token ids, each with a closing id. Those longer than a sequence are first cut
 into full windows. What is left over is packed by best-fit decreasing: the longest piece first,
 each into the open sequence that it fills best. A segment tree over remaining capacities finds
-that sequence in a few steps. Pieces are dealt into groups that are packed side by side, so
-packing takes as many tasks as there are groups; each group leaves at most a few sequences partly
-empty.
+that sequence in a few steps. Pieces are dealt into groups of about equal size that are packed side
+by side. Their number follows from the number of pieces, so neither a group's memory nor the padding
+depends on the session or on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlake.session import cut_lineage
+
 SEQUENCE_TOKENS = 2048
+# Pieces packed together, about: a few megabytes, and thousands of sequences.
+GROUP_PIECES = 65_536
 CLOSING_ID = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,11 +70,21 @@ class Capacities:
         return at - self.leaves
 
 
-def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece; ``lengths`` descend and are at most ``size``."""
-    tree, open_ = Capacities(size), {}
+def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS, copy: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece; ``lengths`` descend and are at most ``size``.
+
+    ``copy`` is true where a piece is the same as the one before it. No sequence takes two copies:
+    one that has a copy is closed until all others have their place.
+    """
+    tree, open_, closed = Capacities(size), {}, []
     sequence, offset, n = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
-    for i, length in enumerate(lengths.tolist()):
+    again = np.zeros(len(lengths), dtype=bool) if copy is None else copy
+    for i, (length, same) in enumerate(zip(lengths.tolist(), again.tolist())):
+        if not same:
+            for room, at in closed:
+                open_.setdefault(room, []).append(at)
+                tree.add(room, 1)
+            closed.clear()
         room = tree.tightest(length)
         if room is None:
             room, at, n = size, n, n + 1
@@ -79,8 +93,7 @@ def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
             tree.add(room, -1)
         sequence[i], offset[i] = at, size - room
         if room > length:
-            open_.setdefault(room - length, []).append(at)
-            tree.add(room - length, 1)
+            closed.append((room - length, at))
     return sequence, offset
 
 
@@ -112,22 +125,26 @@ def pieces(docs: DataFrame, vocabulary_file: str, size: int = SEQUENCE_TOKENS, i
 def pack(docs: DataFrame, vocabulary_file: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id") -> DataFrame:
     """The pieces of ``docs`` with the ``sequence_id`` and ``offset`` at which each lies.
 
-    There are as many groups as the session has shuffle partitions. A piece's group and place
-    depend on the pieces alone, so a task that runs again gives the same sequences. Repeated rows
-    are packed as often as they come.
+    Repeated rows are packed as often as they come, each copy of a piece into another sequence. A
+    piece's group and place depend on the pieces alone, so a task that runs again gives the same
+    sequences. An empty table gives no row.
     """
-    cut = pieces(docs, vocabulary_file, size, id_col)
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.pmod(F.xxhash64(id_col, "start", "ids_crc32"), F.lit(n))
+    cut = cut_lineage(pieces(docs, vocabulary_file, size, id_col))
+    n = cut.count() // GROUP_PIECES + 1
+    # Copies are counted, then dealt to different groups, so that many copies don't fill one.
+    copies = cut.groupBy(*cut.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = copies.select(*cut.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    key = F.pmod(F.xxhash64(id_col, "start", "ids_crc32") + F.col("copy"), F.lit(n))
     id_type = docs.schema[id_col].dataType.simpleString()
+    same = [id_col, "start", "length", "ids_crc32"]
 
     def place(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["length", id_col, "start", "ids_crc32"], ascending=[False, True, True, True])
-        sequence, offset = best_fit(pdf["length"].to_numpy(), size)
+        sequence, offset = best_fit(pdf["length"].to_numpy(), size, pdf.duplicated(same).to_numpy())
         # Groups number their sequences in turns, so no two share a number.
-        return pdf.assign(sequence_id=sequence * n + pdf["group"].to_numpy(), offset=offset).drop(columns="group")
+        return pdf.assign(sequence_id=sequence * n + pdf["group"].to_numpy(), offset=offset).drop(columns=["group", "copy"])
 
-    return cut.withColumn("group", key).groupBy("group").applyInPandas(place, f"`{id_col}` {id_type}, {PIECE}, sequence_id long, offset long")
+    return copies.withColumn("group", key).groupBy("group").applyInPandas(place, f"`{id_col}` {id_type}, {PIECE}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
