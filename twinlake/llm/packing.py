@@ -71,7 +71,7 @@ class Capacities:
 
 
 def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS, copy: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece; ``lengths`` descend and are at most ``size``.
+    """Sequence number and offset of each piece; ``lengths`` are at most ``size``, the longest first.
 
     ``copy`` is true where a piece is the same as the one before it. No sequence takes two copies:
     one that has a copy is closed until all others have their place.
@@ -139,7 +139,9 @@ def pack(docs: DataFrame, vocabulary_file: str, size: int = SEQUENCE_TOKENS, id_
     same = [id_col, "start", "length", "ids_crc32"]
 
     def place(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["length", id_col, "start", "ids_crc32"], ascending=[False, True, True, True])
+        # A text with many copies needs many sequences with room, so all its copies count for its place.
+        room = pdf["length"] * pdf.groupby(same)["copy"].transform("size")
+        pdf = pdf.assign(copy=room).sort_values(["copy", *same], ascending=[False, True, True, False, True])
         sequence, offset = best_fit(pdf["length"].to_numpy(), size, pdf.duplicated(same).to_numpy())
         # Groups number their sequences in turns, so no two share a number.
         return pdf.assign(sequence_id=sequence * n + pdf["group"].to_numpy(), offset=offset).drop(columns=["group", "copy"])
