@@ -6,17 +6,27 @@ tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinlake.functions import json as J
 from twinlake.operators import schema as S
+from twinlake.operators.decode import ddl_leaves, decode_value, field_key
 from twinlake.operators.walk import walk
 from twinlake.sources import pages as P
 from twinlake.sources.options import validate_options
+from twinlake.session import cut_lineage, scratch_path
+from twinlake.sources.replay import replay
 from twinlake.sources.tables import read_table
+from twinlake.sources.typed_tables import ROWS, column_tree, free_name, json_rows, read_tables, spark_type, write_tables
 
 DOC_KEYS = ("query_id", "page_no", "pos")
+# Declared schemas that the driver parses and holds at once.
+SCHEMA_TEXTS = 10_000
 
 
 def _pages(spark, data_dir):
@@ -134,6 +144,12 @@ def check_token_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_paged_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request it takes to read each valid query, with saved pages answering for the service."""
+    queries = read_table(spark, data_dir, "twin_queries").join(_valid_queries(spark, data_dir).select("query_id"), "query_id", "left_semi")
+    return replay(queries.select("query_id", "query_text"), _pages(spark, data_dir))
+
+
 def validate_reader_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason each saved query's reader options would be rejected."""
     return validate_options(read_table(spark, data_dir, "twin_queries"))
@@ -244,35 +260,37 @@ def read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_schema_leaves(spark: SparkSession, queries: DataFrame) -> DataFrame:
     """Leaf columns of each query's declared DDL schema.
 
-    Distinct schema texts are few (they are written by people), so they are parsed on the
-    driver and joined back as a small table. Columns: user_schema, source_path,
+    Distinct schema texts are written by people, so they are parsed on the driver, a bounded
+    number at a time, and joined back as a table. Columns: user_schema, source_path,
     column_path, spark_type, supported (false for the whole schema when any type is not
     string, double, boolean, timestamp or a struct of these), top (declared top-level
     column) and declared_type.
     """
-    from twinlake.operators.decode import ddl_leaves
-
-    texts = [r[0] for r in queries.select("user_schema").filter(F.col("user_schema").isNotNull()).distinct().limit(10_001).collect()]
-    if len(texts) > 10_000:
-        raise ValueError("more than 10000 distinct user schemas; parse them in a job instead")
-    rows = []
-    for t in texts:
-        rows.extend(ddl_leaves(spark, t))
     schema = "user_schema string, source_path array<string>, column_path array<string>, spark_type string, " \
              "supported boolean, top string, declared_type string"
-    return spark.createDataFrame(rows, schema)
+    texts = (r[0] for r in queries.select("user_schema").filter(F.col("user_schema").isNotNull()).distinct().toLocalIterator())
+    parts = []
+    while some := list(islice(texts, SCHEMA_TEXTS)):
+        parts.append(cut_lineage(spark.createDataFrame([row for t in some for row in ddl_leaves(spark, t)], schema)))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
-def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document of valid queries with a user schema, decoded to that schema, in long form."""
+def _declared(spark, data_dir) -> DataFrame:
+    """Leaf columns of valid queries with a declared schema of supported types."""
     queries = read_table(spark, data_dir, "twin_queries")
     valid = _valid_queries(spark, data_dir).select("query_id")
     q = queries.join(valid, "query_id", "left_semi").filter(F.col("user_schema").isNotNull()).select("query_id", "user_schema")
     leaves = user_schema_leaves(spark, q)
     ok_schemas = leaves.groupBy("user_schema").agg(F.bool_and("supported").alias("ok")).filter("ok").select("user_schema")
-    q_leaves = q.join(F.broadcast(ok_schemas), "user_schema").join(F.broadcast(leaves.filter("spark_type is not null")), "user_schema").select(
+    return q.join(ok_schemas, "user_schema").join(leaves.filter("spark_type is not null"), "user_schema").select(
         "query_id", "source_path", "column_path", "spark_type"
     )
+
+
+def read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of valid queries with a user schema, decoded to that schema, in long form."""
+    q_leaves = _declared(spark, data_dir)
+    q = q_leaves.select("query_id").distinct()
     docs = P.documents(spark, data_dir).join(q.select("query_id"), "query_id", "left_semi")
     nodes = walk(docs, keep=DOC_KEYS)
     return S.decode_long(nodes, q_leaves, ["query_id"], DOC_KEYS)
@@ -285,7 +303,7 @@ def user_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = user_schema_leaves(spark, q)
     # A schema that can't be parsed declares no column.
     tops = leaves.filter("top is not null").select("user_schema", "top", "declared_type").distinct()
-    declared = q.join(F.broadcast(tops), "user_schema")
+    declared = q.join(tops, "user_schema")
     # Sample of every query with a user schema, inferred without the null/array failure rules.
     docs = P.documents(spark, data_dir).join(q.select("query_id"), "query_id", "left_semi")
     limits = queries.select("query_id", F.coalesce("sample_limit", F.lit(30)).alias("lim"))
@@ -307,6 +325,51 @@ def user_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def typed_tables_by_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write one typed Parquet table per saved query under ``path``, and return all their rows.
+
+    Columns are those the query declares, or else those of all its documents. Queries that can't
+    run or have no column get no table. ``path`` defaults to a new folder in the session's shared one.
+    """
+    path = path or scratch_path(spark, "typed_tables")
+    valid = _valid_queries(spark, data_dir).select("query_id")
+    inferring = read_table(spark, data_dir, "twin_queries").filter("user_schema is null").join(valid, "query_id", "left_semi").select("query_id")
+    docs = P.documents(spark, data_dir).join(inferring, "query_id", "left_semi")
+    inferred = S.infer_full(walk(docs, keep=DOC_KEYS), ["query_id"], ["page_no", "pos"]).withColumnRenamed("path", "source_path")
+    leaves = _declared(spark, data_dir).unionByName(inferred.select("query_id", "source_path", "column_path", "spark_type"))
+    write_tables(P.good_pages(_pages(spark, data_dir)), leaves, path)
+    return read_tables(spark, path)
+
+
+def _entity_rows(spark, data_dir) -> DataFrame:
+    """Rows of ``entities``, each as one struct ``row``: names that differ only in case stay apart."""
+    queries = read_table(spark, data_dir, "twin_queries").filter("user_schema is null").select("query_id")
+    docs = P.documents(spark, data_dir).join(_valid_queries(spark, data_dir).select("query_id"), "query_id", "left_semi")
+    docs = docs.join(queries, "query_id", "left_semi")
+    sample = sample_docs(spark, data_dir, docs).withColumn("all", F.lit(0))
+    leaves = S.infer_full(walk(sample, keep=("all", *DOC_KEYS)), ["all"], list(DOC_KEYS))
+    leaves = leaves.select("column_path", F.col("path").alias("source_path"), "spark_type").orderBy("column_path").collect()
+    schema = spark_type(column_tree(leaves))
+    docs = docs if leaves else docs.filter(F.lit(False))
+    place = F.struct(*DOC_KEYS).alias(free_name(schema.names))
+    return docs.select(F.struct(place, *[decode_value(J.get_key("v", field_key(f)), f.dataType).alias(f.name) for f in schema.fields]).alias("row"))
+
+def entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of all valid queries without a declared schema, as one table with nested columns.
+
+    The schema is that of the queries' samples, taken together in order. Every document gives a
+    row, with its query_id, page_no and pos in the first column, ``_row``. There are no rows if no
+    sample holds a value.
+    """
+    return _entity_rows(spark, data_dir).select("row.*")
+
+
+def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``entities``, each as JSON text by column name."""
+    as_json = lambda parts: (json_rows(pa.RecordBatch.from_struct_array(p.column(0))) for p in parts)
+    return _entity_rows(spark, data_dir).mapInArrow(as_json, ROWS)
+
+
 def select_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join-query documents holding two aliased twins, read as flat columns per alias."""
     docs = P.documents(spark, data_dir)

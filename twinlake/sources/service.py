@@ -65,6 +65,10 @@ class ServiceError(RuntimeError):
     """A failed request to the identity provider or the twin service."""
 
 
+class RepeatedPage(ServiceError):
+    """The service sent back a token that it was asked before; reading on would never end."""
+
+
 def check_options(options: dict) -> dict:
     """Validate reader options (keys are case-insensitive); raise one error listing all problems."""
     o = {k.lower(): v for k, v in options.items()}
@@ -165,14 +169,11 @@ class Page(NamedTuple):
 
 
 def follow(client: Client, query: str, token: str | None = None) -> Iterator[Page]:
-    """Pages of a query from ``token`` (None: the first page) to the last, each requested once.
-
-    A service that returns a token it was sent before would never end; that is an error.
-    """
+    """Pages of a query from ``token`` (None: the first page) to the last, each requested once."""
     number, sent = 0, set()
     while True:
         if hash(token) in sent:
-            raise ServiceError("query result repeats a page")
+            raise RepeatedPage("query result repeats a page")
         sent.add(hash(token))
         text, following = client.page(query, token)
         yield Page(number, token, following, text)
