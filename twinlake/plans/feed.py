@@ -177,21 +177,16 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def occupancy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intervals during which a room or occupancy sensor reported occupied.
-
-    Each series is cut into UTC days: a day's last value is found by aggregation, and the
-    value before each day comes from a window over days (one row per series and day), so
-    no window ever holds a busy series' whole history. Within a day, a window over that
-    day's updates marks where sessions start; sessions are then stitched across days by
-    numbering starts over the series' start rows only.
+def true_spells(values: DataFrame) -> DataFrame:
+    """Intervals during which a series of booleans is true, with the number of true values in each.
+
+    ``values`` has twin_id, path, event_time, message_id, op_index and the value ``b``; an interval
+    without a later false has no end_time. Each series is cut into UTC days: a day's last value is found
+    by aggregation, and the value before each day comes from a window over days (one row per series
+    and day), so no window ever holds a busy series' whole history. Within a day, a window over that
+    day's updates marks where intervals start; they are then stitched across days.
     """
-    ops = U.operations(spark, data_dir)
-    occ = ops.filter(
-        (F.col("kind") == "boolean")
-        & ((F.col("path") == "/occupied") | (F.col("twin_id").startswith("occs-") & (F.col("path") == "/reading")))
-    ).select("twin_id", "path", "event_time", "message_id", "op_index", J.to_boolean("value").alias("b"))
-    occ = occ.withColumn("day", J.utc_date("event_time"))
+    occ = values.withColumn("day", J.utc_date("event_time"))
     order = F.struct("event_time", "message_id", "op_index")
     last_of_day = occ.groupBy("twin_id", "path", "day").agg(F.max_by("b", order).alias("last_b"))
     wd = Window.partitionBy("twin_id", "path").orderBy("day")
@@ -229,6 +224,16 @@ def occupancy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def occupancy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals during which a room or occupancy sensor reported occupied."""
+    ops = U.operations(spark, data_dir)
+    occ = ops.filter(
+        (F.col("kind") == "boolean")
+        & ((F.col("path") == "/occupied") | (F.col("twin_id").startswith("occs-") & (F.col("path") == "/reading")))
+    )
+    return true_spells(occ.select("twin_id", "path", "event_time", "message_id", "op_index", J.to_boolean("value").alias("b")))
+
+
 def updates_for_unknown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages addressed to twin ids that no export has ever contained, per twin id."""
     return _unknown_messages(spark, data_dir).groupBy("twin_id").agg(
