@@ -273,6 +273,20 @@ def test_copies_that_match_only_their_source_form_one_class(spark):
     assert got == {i: i // 50 * 50 for i, _ in rows}
 
 
+def test_no_link_across_classes_is_lost(spark):
+    # Sets around a few common cores, some larger by a fifth, so that pairs lie on both sides of the limit.
+    rng = np.random.default_rng(3)
+    cores = [rng.choice(1 << 62, 40, replace=False) for _ in range(4)]
+    sets = []
+    for i in range(240):
+        kept = rng.permutation(cores[i % 4])[: 40 - rng.integers(0, 6)]
+        sets.append(np.unique(np.concatenate([kept, rng.choice(1 << 62, rng.integers(0, 9))]).astype(np.uint64)))
+    table = spark.createDataFrame([(i, s.tobytes(), i // 3) for i, s in enumerate(sets)], "id long, set binary, label long").repartition(4)
+    want = {(j, i) for i, a in enumerate(sets) for j, b in enumerate(sets) if j > i and i // 3 != j // 3 and near_duplicates.similarity(a, b) >= 0.8}
+    got = [tuple(r) for r in near_duplicates.links_across(table).collect()]
+    assert len(want) > 500 and set(got) == want and len(got) == len(want)
+
+
 def test_duplicates_of_odd_rows(spark, odd):
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(odd).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}

@@ -150,15 +150,15 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
 
 
 def _packed(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.unique(shingles(t).astype(np.uint32)).tobytes() for t in texts], dtype=object)
+    return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
 
 
 def _unpacked(sets: pd.Series) -> pd.Series:
-    return pd.Series([np.frombuffer(s, np.int32) for s in sets], dtype=object)
+    return pd.Series([np.frombuffer(s, np.int64) for s in sets], dtype=object)
 
 
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
-    sets = ((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(left, right))
+    sets = ((np.frombuffer(a, _U64), np.frombuffer(b, _U64)) for a, b in zip(left, right))
     return pd.Series([similarity(a, b) for a, b in sets], dtype="float64")
 
 
@@ -195,11 +195,12 @@ def links_across(sets: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
     Shingles are put in one order for all texts: first those found under a single label, then the
     rarest. Two texts that are alike share so many that the first one they share comes early in
-    both, so only texts that meet in an early shingle are compared. A passage that many texts
-    share comes late and brings none together.
+    the larger text, and still earlier in the smaller one. Only texts that meet so are compared. Texts
+    around one passage that aren't alike have enough shingles of their own before the passage: it
+    comes too late in all of them, however many they are.
     """
-    size = (F.length("set") / 4).cast("int")
-    marks = cut_lineage(sets.select("id", "label", size.alias("size"), F.explode(F.pandas_udf(_unpacked, "array<int>")("set")).alias("mark")))
+    size = (F.length("set") / 8).cast("int")
+    marks = cut_lineage(sets.select("id", "label", size.alias("size"), F.explode(F.pandas_udf(_unpacked, "array<long>")("set")).alias("mark")))
     across = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
     ranked = marks.join(across.select("mark", "n"), "mark").groupBy("id", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "mark"))).alias("marks"))
     # A text's place ``at`` counts all its shingles, also those that no other label has.
@@ -208,11 +209,15 @@ def links_across(sets: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     early = cut_lineage(early.filter(F.col("at") <= (1 - threshold) * F.col("size") + 1e-6))
     # Of two labels one isn't the most common at this shingle: a large class isn't paired with itself.
     most = early.groupBy("mark", "label").count().groupBy("mark").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
-    few = early.join(most.filter("labels > 1"), "mark").filter("label != most")
-    few = few.select("mark", *[F.col(c).alias(f"{c}_") for c in ("id", "label", "size", "at")])
+    early = cut_lineage(early.join(most.filter("labels > 1"), "mark").select("mark", "id", "label", "size", "at", (F.col("label") != F.col("most")).alias("few")))
+    # Of equally large texts the one with the smaller id counts as the smaller.
+    first = early.filter(F.col("at") <= (1 - threshold) / (1 + threshold) * F.col("size") + 1e-6)
+    first = first.select("mark", *[F.col(c).alias(f"{c}_") for c in ("id", "label", "size", "at", "few")])
     shared = F.least(F.col("size") - F.col("at"), F.col("size_") - F.col("at_"))
     enough = shared >= threshold / (1 + threshold) * (F.col("size") + F.col("size_")) - 1e-6
-    met = few.join(early, "mark").filter((F.col("label") != F.col("label_")) & enough)
+    ordered = F.struct("size_", "id_") < F.struct(F.col("size").alias("size_"), F.col("id").alias("id_"))
+    either = first.filter("few_").join(early, "mark").unionByName(first.filter("not few_").join(early.filter("few"), "mark"))
+    met = either.filter((F.col("label") != F.col("label_")) & ordered & enough)
     pairs = cut_lineage(met.select(F.greatest("id", "id_").alias("src"), F.least("id", "id_").alias("dst")).distinct())
     return _confirmed(pairs, sets, threshold)
 
@@ -251,7 +256,6 @@ def _sharing_bands(near: DataFrame, signed: DataFrame) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The packed shingles (id, set) of the texts in ``wanted`` (id)."""
-    # Half of each hash tells shingles of two texts apart.
     sets = texts.join(wanted, "id", "left_semi").select("id", F.pandas_udf(_packed, "binary")("text").alias("set"))
     return cut_lineage(sets.dropDuplicates(["id"]))
 
