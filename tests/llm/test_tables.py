@@ -17,6 +17,12 @@ def page(body):
     (page("<nav>menu</nav><article><header><h1>Title</h1></header><p>One  two<br>three<p>fo<b>ur</b></article><footer>f</footer>"), "Title One two three four"),
     (page("<article>a<div class='comments'>said</div><aside>s</aside><form>f</form><script>x<p></script>b</article>tail"), "a b"),
     (page("<div id=sidebar>s</div><div class=\"cookie-notice\">c</div><p>kept</p><div class='adverb'>too</div>"), "kept too"),
+    (page("<article><div class='post-header'><h2>Title</h2></div><section id=related-work>others</section><div class=search-and-rescue>boats</div></article>"),
+     "Title others boats"),
+    (page("<article>a<div class='ad-slot'>buy</div><ul class='x commentList'><li>said</ul><div id=share_buttons>s</div>b</article>"), "a b"),
+    (page("<div class=search-and-rescue>boats</div><div class=site-footer>f</div><div class=main-page-menu>m</div>"), "boats"),
+    ("<p title=O'Neill>Hello</p><p>it's a text</p>", "Hello it's a text"),
+    ("<p title = 'a>b' data-x=\"c>d\">yes</p><p title='open>no end</p>", "yes no end"),
     (page("<!-- <p>no</p> --><p title='a > b'>yes</p></div></p><ul><li>1<li>2</ul>"), "yes 1 2"),
 ])
 def test_text_of_page(html, want):
@@ -33,6 +39,14 @@ def test_repeated_runs_of_a_host_are_dropped(spark):
     assert got == {**{i: f"text number {i} is about {i * 7}" for i in range(3)}, 3: notice, 4: "", 5: notice + " twice saved", 6: notice + " twice saved"}
 
 
+def test_repeated_rows_clashing_columns_and_no_rows(spark):
+    columns = "page_id long, url string, html string, text string, n_chars int, host string, starts string"
+    rows = [(1, "http://a.example/", "<p>one</p>", "x", 0, "y", "z")] * 2
+    got = main_text.main_texts(spark.createDataFrame(rows, columns)).collect()
+    assert [(r.page_id, r.text, r.n_chars, r.host) for r in got] == [(1, "one", 3, "y")] * 2
+    assert main_text.main_texts(spark.createDataFrame([], columns)).count() == 0
+
+
 def test_edited_copies_and_shared_passages_stay(spark):
     # Made-up pages without an article: a notice on all, edited copies of one text, a quotation on two pages.
     notice = "all rights are with the owner of this site and nobody else"
