@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet
-before the next one reads it, so a stopped run loses one stage at most.
+before the next one reads it, so a stopped run loses one stage at most. An empty table passes
+through all stages.
 """
 
 from __future__ import annotations
@@ -19,29 +20,35 @@ MAX_REPEATS = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; name that of the unlabelled ones."""
-    found = language.identify(docs, language.profiles(docs))
+    """Drop documents without a recognisable language; name that of the unlabelled ones.
+
+    Null texts and those without a letter go. If no document has a language to learn from, all others stay.
+    """
+    learned = language.profiles(docs)
+    if not learned:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, learned)
     known = found.filter(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates; null texts are like no other."""
     return near_duplicates.drop_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders."""
+    """Replace personal data by placeholders; every document stays."""
     return personal_data.redact(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, so that large ones weigh less."""
+    """Repeat documents of small sources, so that large ones weigh less. A null source is a source of its own."""
     return mixing.mix(docs, MAX_REPEATS).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut and pack the documents into training sequences."""
+    """Cut and pack the documents into training sequences; copies of a document never share one."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
 
 
