@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from twinlake.plans import history
+from twinlake.plans import history, twins
 
 
 def _line(run, line, twin, etag):
@@ -38,3 +38,10 @@ def test_loads_end_in_the_merged_table_also_after_a_stop(spark, tables, tmp_path
     assert loader.load(d) == []
     assert _rows(loader.current()) == _rows(history.upsert_current_twins(spark, d))
     assert ("room-07-1", "b", 2) in _rows(loader.current())
+
+
+def test_reasons_of_unusable_lines(spark, tables):
+    docs = ['[{"a":1,"a":2}]', '{"$dtId":"a","$dtId":"b"}', '{"$dtId":', "7", '{"$dtId":1}', '{"$dtId":"a"}', '{"$dtId":"a","$metadata":{"$model":"m"}}']
+    d = tables(twin_exports=[(1, i, dt.datetime(2026, 3, 1), t) for i, t in enumerate(docs)], relationship_exports=[])
+    got = sorted((r.line_no, r.reason) for r in twins.quarantine_export_lines(spark, d).collect())
+    assert got == [(0, "not_object"), (1, "duplicate_key"), (2, "unparseable"), (3, "not_object"), (4, "missing_id"), (5, "missing_field")]

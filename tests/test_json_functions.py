@@ -86,3 +86,12 @@ def test_text_behind_a_value_is_refused(spark):
 def test_line_break_behind_a_date_time_is_refused(spark):
     df = spark.createDataFrame([("2026-03-01T10:00:00Z",), ("2026-03-01T10:00:00Z\n",)], "t string")
     assert [r.v is not None for r in df.select(J.iso_timestamp("t").alias("v")).collect()] == [True, False]
+
+
+def test_problems_are_told_apart(spark):
+    cases = {
+        '{"a":1}': None, "[1]": None, '{"a":1,"a":2}': "duplicate_key", '[{"a":{"b":1,"b":[1]}}]': "duplicate_key", "{'value':[]}": "unparseable",
+        '{"a":1,"a":2': "unparseable", '{"a":1,"a":2} x': "unparseable", "": "unparseable", None: "unparseable", '{"a":1,"a":2},{"b":1}': "unparseable",
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.p for r in df.select("t", J.json_problem("t").alias("p")).collect()} == cases

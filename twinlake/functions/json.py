@@ -47,14 +47,16 @@ def parse(text) -> Column:
 def json_problem(text) -> Column:
     """Why a JSON text cannot be used: NULL when fine, else ``unparseable`` or ``duplicate_key``.
 
-    The variant parser rejects both malformed text and repeated keys; the lenient path
-    parser is only consulted for the rejected rows, to tell the two apart.
+    The variant parser rejects both malformed text and repeated keys; a parser that takes the
+    last of repeated keys is only consulted for the rejected rows, to tell the two apart.
     """
     t = col_(text)
+    wrapped = F.concat(F.lit('{"v":'), t, F.lit("}"))
+    well_formed = F.from_json(wrapped, "v string", {"allowSingleQuotes": "false"})["v"].isNotNull()
     return (
         F.when(t.isNull(), F.lit("unparseable"))
         .when(parse(t).isNotNull(), F.lit(None).cast("string"))
-        .when(t.rlike(r"^\s*[\[{]") & F.try_parse_json(t).isNull() & F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$[0]").isNotNull(), F.lit("duplicate_key"))
+        .when(t.rlike(r"^\s*[\[{]") & F.try_parse_json(t).isNull() & well_formed, F.lit("duplicate_key"))
         .otherwise(F.lit("unparseable"))
     )
 

@@ -24,7 +24,7 @@ DAY_US = 86_400_000_000
 DEDUPE_UPDATES_SQL = """
 SELECT message_id, twin_id, model_id, event_time, enqueued_at, patch, deliveries
 FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, twin_id, event_time) AS rn,
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, event_time, twin_id) AS rn,
          COUNT(*) OVER (PARTITION BY message_id) AS deliveries
   FROM twin_updates
 ) WHERE rn = 1
@@ -150,7 +150,7 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 LATE_UPDATE_REPORT_SQL = """
 WITH m AS (
   SELECT *, COUNT(*) OVER (PARTITION BY message_id) AS deliveries,
-         ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, twin_id, event_time) AS rn
+         ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY enqueued_at, patch, model_id IS NULL, model_id, event_time, twin_id) AS rn
   FROM twin_updates
 ), d AS (
   SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,

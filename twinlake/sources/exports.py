@@ -180,8 +180,9 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                 & J.is_string(J.get_key(v, "$relationshipName"))
             )
         reason = (
-            F.when(problem.isNotNull(), problem)
-            .when(~J.is_object(v), F.lit("not_object"))
+            F.when(problem == "unparseable", problem)
+            .when(~F.col("doc").rlike(r"^\s*\{"), F.lit("not_object"))
+            .when(problem.isNotNull(), problem)
             .when(missing_id, F.lit("missing_id"))
             .when(missing_field, F.lit("missing_field"))
         )

@@ -20,14 +20,14 @@ OPS = ("add", "replace", "remove")
 def first_delivery() -> F.Column:
     """Aggregate: the earliest delivery in a group, by the order that ``dedupe_updates`` describes."""
     no_model = F.col("model_id").isNull().alias("no_model")
-    return F.min(F.struct("enqueued_at", "patch", no_model, "model_id", "twin_id", "event_time"))
+    return F.min(F.struct("enqueued_at", "patch", no_model, "model_id", "event_time", "twin_id"))
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
     """One row per message id: the earliest delivery (ties by the smaller patch), with a delivery count.
 
     Deliveries equal in time and patch but differing elsewhere are ordered so that one with a
-    model id wins, then by model id, twin id and event time, which makes the choice stable.
+    model id wins, then by model id, event time and twin id, which makes the choice stable.
     Columns: message_id, twin_id, model_id, event_time, enqueued_at, patch, deliveries.
     """
     first = updates.groupBy("message_id").agg(
