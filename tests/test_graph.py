@@ -36,6 +36,25 @@ def test_reachability_matches_bfs(spark):
     assert got[("x", "x")] == 2 and got[("s", "s")] == 1
 
 
+def test_depths_on_a_long_chain_with_a_shortcut(spark):
+    n = 70
+    pairs = [(i, i + 1) for i in range(n)] + [(3, 40)]
+    got = {(r.twin_id, r.ancestor_id): r.depth for r in G.reachability(spark.createDataFrame(pairs, "src long, dst long")).collect()}
+    adj = collections.defaultdict(set)
+    for s, d in pairs:
+        adj[s].add(d)
+    assert got == {(v, w): d for v in range(n) for w, d in _bfs(adj, v).items()}
+
+
+def test_shortest_cycles(spark):
+    # Two cycles that share "p", a path between cycles, and loose ends on both sides.
+    more = [("p", "q"), ("q", "r"), ("r", "p"), ("p", "t"), ("t", "p"), ("r", "m"), ("m", "x"), ("in", "p"), ("y", "out")]
+    edges = spark.createDataFrame(EDGES + more, "src string, dst string")
+    got = {r.twin_id: r.length for r in G.shortest_cycles(edges).collect()}
+    assert got == {"x": 2, "y": 2, "s": 1, "p": 2, "t": 2, "q": 3, "r": 3}
+    assert G.shortest_cycles(edges.filter("src = 'a'")).count() == 0
+
+
 def test_components_and_hops(spark):
     labels = {r.twin_id: r.label for r in G.components(_vertices(spark), _edges(spark)).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x", "s": "s", "lonely": "lonely"}

@@ -35,13 +35,13 @@ def col_(c) -> Column:
 def parse(text) -> Column:
     """Parse JSON text to a variant; NULL when the text is not valid JSON or repeats a key.
 
-    The variant parser stops after one complete value, so the text must also parse as the only
-    element of an array and as the only value of an object: anything behind the value breaks one.
+    The variant parser stops after one complete value, so the text is parsed as the first of two
+    array elements, the second being a hash of the text: anything behind the value displaces it.
     """
     t = col_(text)
-    whole = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
-    whole &= F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
-    return F.when(whole, F.try_parse_json(t))
+    mark = F.xxhash64(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_problem(text) -> Column:

@@ -16,30 +16,47 @@ from pyspark.sql import functions as F
 
 from twinlake.session import cut_lineage
 
+
 def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Every (twin_id, ancestor_id) pair joined by a forward path, with the fewest edges.
+    """Every (twin_id, ancestor_id) pair joined by a forward path, with the fewest edges as ``depth``.
 
-    Breadth-first from all vertices at once: round d adds the pairs first reached with d
-    edges. A vertex on a cycle reaches itself, so (v, v) pairs appear with the cycle length.
+    Paths double in length each round. Once all pairs up to ``reach`` edges apart are known, a pair
+    up to twice as far apart has a shortest path whose first ``reach`` edges form a known pair, so
+    only the pairs exactly that far apart are extended, by all known ones. A chain of n edges takes
+    about log n rounds. A vertex on a cycle reaches itself, so (v, v) pairs carry the cycle length.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("next")).distinct()
-    e = cut_lineage(e)
-    known = frontier = cut_lineage(e.select(F.col("a").alias("twin_id"), F.col("next").alias("ancestor_id"), F.lit(1).alias("depth")))
-    depth = 1
+    pair = ["twin_id", "ancestor_id"]
+    known = cut_lineage(
+        edges.select(F.col(src).alias("twin_id"), F.col(dst).alias("ancestor_id")).distinct().withColumn("depth", F.lit(1))
+    )
+    reach = 1
     while True:
-        step = frontier.join(e, frontier["ancestor_id"] == e["a"]).select(
-            "twin_id", F.col("next").alias("ancestor_id")
-        ).distinct()
-        new = step.join(known.select("twin_id", "ancestor_id"), ["twin_id", "ancestor_id"], "left_anti").withColumn(
-            "depth", F.lit(depth + 1)
-        )
-        new = cut_lineage(new)
+        farthest = known.filter(F.col("depth") == reach).select("twin_id", F.col("ancestor_id").alias("via"))
+        onward = known.select(F.col("twin_id").alias("via"), "ancestor_id", "depth")
+        longer = farthest.join(onward, "via").groupBy(*pair).agg((F.min("depth") + reach).alias("depth"))
+        new = cut_lineage(longer.join(known.select(*pair), pair, "left_anti"))
         if new.isEmpty():
-            break
+            return known
         known = known.unionByName(new)
-        frontier = new
-        depth += 1
-    return known
+        reach *= 2
+
+
+def shortest_cycles(edges: DataFrame) -> DataFrame:
+    """Every vertex that can reach itself, with the fewest edges on such a path: (twin_id, length).
+
+    Vertices that nothing enters or leaves lie on no cycle. They are trimmed with their edges until
+    none is left, which removes a hierarchy level by level from both ends. Paths are then searched
+    only among what remains: the cycles and whatever connects them.
+    """
+    left = cut_lineage(edges.select("src", "dst").distinct())
+    before, now = None, left.count()
+    while now != before:
+        entered = left.select(F.col("dst").alias("src")).distinct()
+        left_from = left.select(F.col("src").alias("dst")).distinct()
+        left = cut_lineage(left.join(entered, "src", "left_semi").join(left_from, "dst", "left_semi").select("src", "dst"))
+        before, now = now, left.count()
+    pairs = reachability(left)
+    return pairs.filter(F.col("twin_id") == F.col("ancestor_id")).select("twin_id", F.col("depth").alias("length"))
 
 
 def components(vertices: DataFrame, edges: DataFrame, id_col: str = "twin_id") -> DataFrame:

@@ -49,11 +49,8 @@ def containment_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def containment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current twins that reach themselves along containment edges, with the shortest cycle."""
-    g = Graph(spark, data_dir)
-    pairs = G.reachability(g.edges_between_current(CONTAINMENT))
-    return pairs.filter(F.col("twin_id") == F.col("ancestor_id")).select(
-        "twin_id", F.col("depth").cast("int").alias("cycle_length")
-    )
+    cycles = G.shortest_cycles(Graph(spark, data_dir).edges_between_current(CONTAINMENT))
+    return cycles.select("twin_id", F.col("length").cast("int").alias("cycle_length"))
 
 
 def _buildings_of(g: Graph) -> DataFrame:
