@@ -91,13 +91,16 @@ def infer_from_sample(sample_nodes: DataFrame, sample_docs: DataFrame, group, or
 
 def infer_full(nodes: DataFrame, group, order) -> DataFrame:
     """Schema per group over all documents: nulls and arrays ignored, an all-null path is a string."""
-    prof = profile(nodes.filter(F.col("kind") != "array"), group, order)
+    return leaf_schema(split_conflicts(tolerant_profile(profile(nodes, group, order), group), group), group)
+
+
+def tolerant_profile(prof: DataFrame, group) -> DataFrame:
+    """A profile without arrays and nulls; a path that holds nothing but nulls counts as string."""
+    prof = prof.filter(F.col("kind") != "array")
     has_real = prof.filter(F.col("kind") != "null").select(*group, "path").distinct().withColumn("_real", F.lit(True))
-    prof = prof.join(has_real, [*group, "path"], "left").filter(
+    return prof.join(has_real, [*group, "path"], "left").filter(
         (F.col("kind") != "null") | F.col("_real").isNull()
     ).withColumn("kind", F.when(F.col("kind") == "null", F.lit("string")).otherwise(F.col("kind"))).drop("_real")
-    prof = prof.groupBy(*group, "path", "kind").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-    return leaf_schema(split_conflicts(prof, group), group)
 
 
 def fits(kind, spark_type) -> F.Column:
