@@ -379,6 +379,29 @@ binary form must reproduce the above copyright notice. {} THIS SOFTWARE IS PROVI
 NAMES = "Neither the name of the owner may be used to endorse or promote products derived from this software."
 
 
+GNU = """This {0} is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {1} Public License as published by
+# the Free Software Foundation, either version {2} of the License, or (at your option) any later version."""
+
+
+def test_gnu_headers_titles_and_tags(spark):
+    agpl, lgpl = GNU.format("program", "Affero General", 3), GNU.format("library", "Lesser General", "2.1")
+    gpl = GNU.format("program", "General", 2)
+    want = {
+        agpl: ["agpl-3.0"], lgpl: ["lgpl-2.1"], gpl: ["gpl-2.0"], f"{gpl}\n{agpl}": ["agpl-3.0", "gpl-2.0"],
+        GNU.format("library", "Lesser General", 3): ["lgpl-3.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble": ["gpl-3.0"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["mit"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["bsd-3"],
+        "This text is not licensed under the MIT License.": [],
+        "It is no longer available under the MIT License but released under the ISC License.": ["isc"],
+    }
+    got = licenses.scan(spark.createDataFrame([(t, t) for t in want], "text string, key string")).collect()
+    assert {r.key: r.licenses for r in got} == want
+    assert licenses.scan(spark.createDataFrame([], "text string, key string")).count() == 0
+
+
 def test_both_bsd_licenses_in_one_text(spark):
     two, three = BSD.format(""), BSD.format(NAMES)
     notices = "a is released under the BSD 2-Clause License. b is released under the BSD 3-Clause License."

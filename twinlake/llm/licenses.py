@@ -11,8 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How notices begin; the license's name follows.
-_UNDER = r"(?:(?:is |are )?(?:licensed|released|distributed|published|available|provided|made available) under|subject to) (?:the )?(?:terms of )?(?:the )?"
+# How notices begin; the license's name follows. "Not licensed under ..." states none.
+_UNDER = r"(?<!\bnot |\bnever |\bno longer )(?:(?:is |are )?(?:licensed|released|distributed|published|available|provided|made available) under|subject to) (?:the )?(?:terms of )?(?:the )?"
+
+# Identifiers in "SPDX-License-Identifier:" tags, by license.
+TAGS = {
+    "mit": "MIT",
+    "isc": "ISC",
+    "apache-2.0": "Apache-2.0",
+    "bsd-2": "BSD-2-Clause",
+    "bsd-3": "BSD-3-Clause",
+    "mpl-2.0": "MPL-2.0",
+    "gpl-2.0": "GPL-2.0",
+    "gpl-3.0": "GPL-3.0",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3.0": "LGPL-3.0",
+    "agpl-3.0": "AGPL-3.0",
+    "cc-by-4.0": "CC-BY-4.0",
+    "cc-by-sa-4.0": "CC-BY-SA-4.0",
+    "cc0-1.0": "CC0-1.0",
+    "unlicense": "Unlicense",
+}
+
+# How the headers of the GNU licenses begin; the license's name follows.
+_FREE = r"is free software you can redistribute it and or modify it under the terms of the gnu "
 
 # Known sentences as patterns over small-letter words, by identifier.
 SENTENCES = {
@@ -48,15 +70,27 @@ SENTENCES = {
     "bsd-as-is": r"this software is provided by the copyright holders? and contributors as is",
     "apache-title": r"apache license version 2 0 january 2004",
     "apache-terms": r"terms and conditions for use reproduction and distribution",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
-    "gpl-version-2": r"either version 2 of the license",
-    "gpl-version-3": r"either version 3 of the license",
+    "gpl-free": _FREE + r"general public license",
+    "lgpl-free": _FREE + r"lesser general public license",
+    "agpl-free": _FREE + r"affero general public license",
+    "gpl-version-2": r"(?:either )?version 2 of the license",
+    "gpl-version-2.1": r"(?:either )?version 2 1 of the license",
+    "gpl-version-3": r"(?:either )?version 3 of the license",
+    "gpl-2.0-title": r"gnu general public license version 2 june 1991",
+    "gpl-3.0-title": r"gnu general public license version 3 29 june 2007",
+    "lgpl-2.1-title": r"gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3.0-title": r"gnu lesser general public license version 3 29 june 2007",
+    "agpl-3.0-title": r"gnu affero general public license version 3 19 november 2007",
+    "mpl-2.0-title": r"mozilla public license version 2 0 1 definitions",
     "unlicense": r"this is free and unencumbered software released into the public domain",
+    # tags of source files
+    **{f"tag-{name}": "spdx license identifier " + tag.lower().replace("-", " ").replace(".", " ") for name, tag in TAGS.items()},
 }
 
 # A license and the sentences that state it, in this order; others may lie between them.
 RULES = [
     *[(name.removeprefix("notice-"), (name,)) for name in SENTENCES if name.startswith("notice-")],
+    *[(name, (f"tag-{name}",)) for name in TAGS],
     ("mit", ("mit-grant", "mit-condition", "mit-as-is")),
     ("isc", ("isc-grant", "isc-as-is")),
     ("bsd-3", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is")),
@@ -64,10 +98,17 @@ RULES = [
     ("apache-2.0", ("apache-title", "apache-terms")),
     ("gpl-2.0", ("gpl-free", "gpl-version-2")),
     ("gpl-3.0", ("gpl-free", "gpl-version-3")),
+    ("lgpl-2.1", ("lgpl-free", "gpl-version-2.1")),
+    ("lgpl-3.0", ("lgpl-free", "gpl-version-3")),
+    ("agpl-3.0", ("agpl-free", "gpl-version-3")),
+    *[(name, (f"{name}-title",)) for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0", "mpl-2.0")],
     ("unlicense", ("unlicense",)),
 ]
-# A sentence that may not lie between those of a full text: with it, they state a longer license.
-WITHOUT = {"bsd-2": "bsd-names"}
+# Sentences that may not lie between those of a rule: with them, the text states another license.
+WITHOUT = {
+    "bsd-2": "bsd-names",
+    **dict.fromkeys(("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0"), r"(?:\S+-free|gpl-version-\S+)"),
+}
 
 # Every sentence holds one of these, so other texts needn't be reduced to words.
 HINT = r"(?i)licen[sc]e|subject\s+to|permission|redistribution|software|version|terms\s+and|under|cc0|zero"
