@@ -36,6 +36,8 @@ TAGS = {
 # How the headers of the GNU licenses begin; the license's name follows.
 _FREE = r"is free software you can redistribute it and or modify it under the terms of the gnu "
 
+_TAG = "spdx license identifier "
+
 # Known sentences as patterns over small-letter words, by identifier.
 SENTENCES = {
     # notices that name a license
@@ -84,7 +86,7 @@ SENTENCES = {
     "mpl-2.0-title": r"mozilla public license version 2 0 1 definitions",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     # tags of source files
-    **{f"tag-{name}": "spdx license identifier " + tag.lower().replace("-", " ").replace(".", " ") for name, tag in TAGS.items()},
+    **{f"tag-{name}": _TAG + tag.lower().replace("-", " ").replace(".", " ") for name, tag in TAGS.items()},
 }
 
 # A license and the sentences that state it, in this order; others may lie between them.
@@ -114,6 +116,17 @@ WITHOUT = {
 HINT = r"(?i)licen[sc]e|subject\s+to|permission|redistribution|software|version|terms\s+and|under|cc0|zero"
 
 
+def _any_sentence() -> str:
+    """One pattern for all sentences, in which those that begin alike share their beginning."""
+    patterns = list(SENTENCES.values())
+    groups = []
+    for start in (_UNDER, _TAG, _FREE, ""):
+        alike = [p for p in patterns if p.startswith(start)]
+        patterns = [p for p in patterns if p not in alike]
+        groups.append(start + "(?:" + "|".join(p.removeprefix(start) for p in alike) + ")")
+    return "|".join(groups)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """``docs`` with ``sentence_ids`` and ``licenses`` in place of ``text``.
 
@@ -122,7 +135,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     rest = [c for c in docs.columns if c not in ("text", "sentence_ids", "licenses")]
     words = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
-    known = r"\b(" + "|".join(f"(?:{p})" for p in SENTENCES.values()) + r")\b"
+    known = rf"\b({_any_sentence()})\b"
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all(words, F.lit(known), F.lit(1)))
     d = docs.select(*rest, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
 
