@@ -71,19 +71,21 @@ def same_nested(a: pd.Series, b: pd.Series) -> pd.Series:
 def reconcile_feed_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported property that the feed had set before, beside the feed's last value.
 
-    Every operation is first assigned to its twin's next export and reduced to one per twin, path and
-    export, in each task before the shuffle. What remains is short: a twin has one entry per run.
+    Every operation is first assigned to the next export of its twin's plant and reduced to one per twin,
+    path and export, in each task before the shuffle. Only the times of a plant's exports are
+    broadcast; what remains of the feed is joined with the exported lines by twin.
     """
     lines = cut_lineage(X.twin_lines(spark, data_dir).select("export_id", "line_no", "exported_at", "twin_id", "doc"))
-    times = lines.groupBy("twin_id").agg(F.array_sort(F.collect_set("exported_at")).alias("times"))
-    ops = U.operations(spark, data_dir).select("twin_id", "path", "event_time", "message_id", "op_index", "value_json")
-    ops = ops.join(times, "twin_id").withColumn("due", F.get(F.filter("times", lambda t: t >= F.col("event_time")), F.lit(0)))
+    plant = F.coalesce(X.plant_of("twin_id"), F.lit("")).alias("plant")
+    times = lines.groupBy(plant).agg(F.array_sort(F.collect_set("exported_at")).alias("times"))
+    ops = U.operations(spark, data_dir).select("twin_id", "path", "event_time", "message_id", "op_index", "value_json", plant)
+    ops = ops.join(F.broadcast(times), "plant").withColumn("due", F.get(F.filter("times", lambda t: t >= F.col("event_time")), F.lit(0)))
     last = ops.filter("due is not null").groupBy("twin_id", "path", "due").agg(
         F.max(F.struct("event_time", "message_id", "op_index", "value_json")).alias("fed")
     )
     fed = last.groupBy("twin_id", "path").agg(F.array_sort(F.collect_list(F.struct("due", "fed"))).alias("all"))
     known = F.filter("all", lambda x: x["due"] <= F.col("exported_at"))
-    rows = lines.join(fed, "twin_id").withColumn("known", F.try_element_at(known, F.lit(-1))["fed"]).filter("known is not null")
+    rows = lines.join(fed.hint("merge"), "twin_id").withColumn("known", F.try_element_at(known, F.lit(-1))["fed"]).filter("known is not null")
     rows = rows.select(
         "export_id", "line_no", "twin_id", "path", F.col("known.value_json").alias("fed_json"), F.col("known.event_time").alias("fed_at"),
         J.follow_pointer(J.parse("doc"), J.pointer_segments("path")).alias("value"),
