@@ -44,3 +44,12 @@ def test_operations_are_not_broadcast(spark, tables):
     ops = U.operations(spark, tables(twin_updates=[message(1)])).select("twin_id", "path")
     join = ops.join(spark.createDataFrame([("t-1",)], "twin_id string"), "twin_id")
     assert "BroadcastHashJoin" not in join._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_small_files_are_read_in_one_batch(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.createDataFrame([message(n) for n in range(3)], SCHEMAS["twin_updates"]).repartition(3, "message_id").write.parquet(f"{tmp_path}/twin_updates.parquet")
+    latest.start_latest(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert os.listdir(f"{tmp_path}/out/changes") == ["batch=0"]
+    assert latest.current_values(spark, f"{tmp_path}/out").count() == 3 and spark.conf.get(setting, None) == before

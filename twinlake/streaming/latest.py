@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinlake.session import scratch_path
+from twinlake.session import scratch_path, state_on_disk
 from twinlake.sources import updates as U
 from twinlake.sources.tables import read_stream
 
@@ -23,7 +23,8 @@ def start_latest(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: s
 
     w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    with state_on_disk(spark):
+        return w.start()
 
 
 def current_values(spark: SparkSession, out_dir: str) -> DataFrame:
