@@ -1,7 +1,8 @@
 """Saved pages in place of the live service, to check the paging reader over many queries at once.
 
-Pages are laid out for look-up first: sorted by query and request token in small blocks, so that
-a task finds each answer by reading one block, however many pages a query has.
+Pages are laid out for look-up first: sorted by query and page in small blocks. A task lists the
+tokens of a query once, with the block of each page. Requests follow the order of pages, so a
+block mostly answers many in a row and is read once, however many pages a query has.
 """
 
 from __future__ import annotations
@@ -11,13 +12,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinlake.session import scratch_path
+from twinlake.session import cut_lineage, scratch_path
 from twinlake.sources import pages as P
 from twinlake.sources.service import Client, RepeatedPage, ServiceError, follow
 from twinlake.sources.typed_tables import file_system
@@ -31,19 +31,31 @@ class SavedPages:
     """Answers requests for one query as the service did; ``page_no`` is the last page that answered."""
 
     def __init__(self, pages: ds.Dataset, query_id: int):
-        self.pages, self.query_id, self.page_no = pages, query_id, None
+        self.page_no, self.block, self.bodies = None, None, {}
+        self.own = ds.field("query_id") == query_id
+        self.blocks = [b for file in pages.get_fragments(self.own) for b in file.split_by_row_group(self.own, pages.schema)]
+        self.place: dict[str | None, tuple[int, int]] = {}
+        for i, block in enumerate(self.blocks):
+            for p in block.to_table(pages.schema, columns=["request_token", "page_no"], filter=self.own).to_pylist():
+                place = p["page_no"], i
+                self.place[p["request_token"]] = min(place, self.place.get(p["request_token"], place))
+
+    def page(self, page_no: int, block: int) -> tuple[str, str | None]:
+        """Body and problem of a page; the last block read is kept."""
+        if block != self.block:
+            found = self.blocks[block].to_table(SAVED, columns=["page_no", "body", "problem"], filter=self.own)
+            self.block, self.bodies = block, {p["page_no"]: (p["body"], p["problem"]) for p in found.to_pylist()}
+        return self.bodies[page_no]
 
     def send(self, method: str, url: str, headers: dict, body: bytes, timeout: float = 0) -> tuple[int, str, str]:
         if "oauth2/token" in url:
             return 200, "OK", json.dumps({"access_token": "saved", "expires_on": 2**40})
         token, self.page_no = json.loads(body).get("continuationToken"), None
-        sent = pc.is_null(ds.field("request_token")) if token is None else ds.field("request_token") == token
-        found = self.pages.to_table(filter=(ds.field("query_id") == self.query_id) & sent)
-        if not len(found):
+        if token not in self.place:
             return 404, "Not Found", ""
-        page = min(found.to_pylist(), key=lambda p: p["page_no"])
-        self.page_no = page["page_no"]
-        return (200, "OK", page["body"]) if page["problem"] is None else (502, page["problem"], "")
+        self.page_no = self.place[token][0]
+        body, problem = self.page(*self.place[token])
+        return (200, "OK", body) if problem is None else (502, problem, "")
 
 
 def requests(query_id: int, query: str, pages: ds.Dataset) -> Iterator[tuple]:
@@ -73,7 +85,8 @@ def replay(queries: DataFrame, pages: DataFrame) -> DataFrame:
     folder = F.pmod(F.xxhash64("query_id"), F.lit(folders)).alias("folder")
     kept = P.dedupe_attempts(pages).join(queries.select("query_id"), "query_id", "left_semi")
     kept = kept.select("query_id", "request_token", "page_no", "body", P.page_problem(F.lit(200), "body").alias("problem"), folder)
-    kept = kept.repartition("query_id").sortWithinPartitions("folder", "query_id", "request_token")
+    order = ["folder", "query_id", "page_no"]
+    kept = cut_lineage(kept).repartitionByRange(*order).sortWithinPartitions(*order)
     kept.write.partitionBy("folder").option("parquet.block.size", 1 << 20).parquet(path)
 
     def read(batches):
