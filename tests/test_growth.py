@@ -46,6 +46,14 @@ def test_operations_are_not_broadcast(spark, tables):
     assert "BroadcastHashJoin" not in join._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_hops_read_vertices_once(spark):
+    ids = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "twin_id string")
+    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("c", "d"), ("d", "gone")], "src string, dst string")
+    twin, calls = counted(spark, "twin_id")
+    assert sorted(graph.hops(ids.select(twin), edges, "a").collect()) == [("a", 0), ("b", 1), ("c", 2), ("d", 3)]
+    assert calls.value == 4
+
+
 def test_small_files_are_read_in_one_batch(spark, tmp_path):
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting, None)
