@@ -46,6 +46,13 @@ def test_operations_are_not_broadcast(spark, tables):
     assert "BroadcastHashJoin" not in join._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_no_sketch_of_twins_per_message(spark, tables):
+    found = feed.approx_distinct_twins_per_model(spark, tables(twin_updates=[message(1), message(2)]))
+    steps = [s for s in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "approx_count_distinct" in s]
+    assert steps and not any("message_id" in s for s in steps)
+    assert [tuple(r) for r in found.collect()] == [("m", 2, 2.0)]
+
+
 def test_hops_read_vertices_once(spark):
     ids = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "twin_id string")
     edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("c", "d"), ("d", "gone")], "src string, dst string")

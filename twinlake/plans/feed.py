@@ -128,12 +128,15 @@ def reading_anomalies(spark: SparkSession, data_dir: str, z_limit: float = 4.0,
 
 
 def approx_distinct_twins_per_model(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per model: exact distinct messages and a HyperLogLog++ estimate of distinct twins."""
+    """Per model: exact distinct messages and a HyperLogLog++ estimate of distinct twins.
+
+    The two are counted apart: beside an exact distinct count, Spark would keep a sketch of the
+    twins for every message instead of one per model.
+    """
     u = read_table(spark, data_dir, "twin_updates").filter(F.col("model_id").isNotNull())
-    return u.groupBy("model_id").agg(
-        F.count_distinct("message_id").alias("exact_messages"),
-        F.approx_count_distinct("twin_id", rsd).cast("double").alias("twins_estimate"),
-    )
+    messages = u.groupBy("model_id").agg(F.count_distinct("message_id").alias("exact_messages"))
+    twins = u.groupBy("model_id").agg(F.approx_count_distinct("twin_id", rsd).cast("double").alias("twins_estimate"))
+    return messages.join(twins, "model_id")
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
