@@ -53,6 +53,14 @@ def test_no_sketch_of_twins_per_message(spark, tables):
     assert [tuple(r) for r in found.collect()] == [("m", 2, 2.0)]
 
 
+def test_spells_read_their_values_once(spark):
+    rows = [("t", "/on", START + dt.timedelta(days=d), d, 0, d % 2 == 0) for d in range(4)]
+    values = spark.createDataFrame(rows, "twin_id string, path string, event_time timestamp, message_id long, op_index int, b boolean")
+    twin, calls = counted(spark, "twin_id")
+    assert feed.true_spells(values.select(twin, *values.columns[1:])).count() == 2
+    assert calls.value == 4
+
+
 def test_hops_read_vertices_once(spark):
     ids = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "twin_id string")
     edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("c", "d"), ("d", "gone")], "src string, dst string")

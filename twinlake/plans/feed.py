@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinlake.functions import json as J
+from twinlake.session import cut_lineage
 from twinlake.sources import exports as X
 from twinlake.sources import updates as U
 from twinlake.sources.tables import read_table
@@ -187,9 +188,10 @@ def true_spells(values: DataFrame) -> DataFrame:
     without a later false has no end_time. Each series is cut into UTC days: a day's last value is found
     by aggregation, and the value before each day comes from a window over days (one row per series
     and day), so no window ever holds a busy series' whole history. Within a day, a window over that
-    day's updates marks where intervals start; they are then stitched across days.
+    day's updates marks where intervals start; they are then stitched across days. The values are
+    read for each of these steps, so they are kept as a table.
     """
-    occ = values.withColumn("day", J.utc_date("event_time"))
+    occ = cut_lineage(values).withColumn("day", J.utc_date("event_time"))
     order = F.struct("event_time", "message_id", "op_index")
     last_of_day = occ.groupBy("twin_id", "path", "day").agg(F.max_by("b", order).alias("last_b"))
     wd = Window.partitionBy("twin_id", "path").orderBy("day")
