@@ -69,6 +69,13 @@ def test_hops_read_vertices_once(spark):
     assert calls.value == 4
 
 
+def test_schemas_read_documents_once(spark):
+    nodes = spark.createDataFrame([("q", ["a"], "double", 1), ("q", ["a"], "string", 2)], "q string, path array<string>, kind string, pos int")
+    query, calls = counted(spark, "q")
+    leaves = schema.infer_full(nodes.select(query, "path", "kind", "pos"), ["q"], ["pos"]).collect()
+    assert sorted(r.column_path[0] for r in leaves) == ["a", "a__1"] and calls.value == 2
+
+
 def test_small_files_are_read_in_one_batch(spark, tmp_path):
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting, None)

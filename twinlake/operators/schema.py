@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from twinlake.functions import json as J
 from twinlake.operators.walk import walk
+from twinlake.session import cut_lineage
 
 SPARK_TYPES = {"double": "double", "boolean": "boolean", "timestamp": "timestamp", "string": "string", "struct": "struct"}
 MAX_SAMPLE = 100
@@ -27,11 +28,12 @@ def nodes_of(docs: DataFrame, keys, v: str = "v") -> DataFrame:
 def profile(nodes: DataFrame, group, order) -> DataFrame:
     """Count values per (group, path, kind) and locate the first document with that kind there.
 
-    ``order`` lists the document-order columns; ``first`` is a struct of them.
+    ``order`` lists the document-order columns; ``first`` is a struct of them. The profile is far
+    smaller than the documents and read several times to name columns, so it is kept as a table.
     """
-    return nodes.groupBy(*group, "path", "kind").agg(
+    return cut_lineage(nodes.groupBy(*group, "path", "kind").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*order)).alias("first")
-    )
+    ))
 
 
 def split_conflicts(prof: DataFrame, group) -> DataFrame:
