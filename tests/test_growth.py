@@ -46,6 +46,13 @@ def test_operations_are_not_broadcast(spark, tables):
     assert "BroadcastHashJoin" not in join._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_a_page_is_parsed_once_to_check_it(spark, tables):
+    body = spark.createDataFrame([("{}",)], "body string")
+    checked = body.filter(P.page_problem(F.lit(200), "body").isNull())
+    # Texts that can't be parsed are looked at again, to tell why.
+    assert plan(checked).lower().count("parsejson(") == 2
+
+
 def test_no_sketch_of_twins_per_message(spark, tables):
     found = feed.approx_distinct_twins_per_model(spark, tables(twin_updates=[message(1), message(2)]))
     steps = [s for s in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "approx_count_distinct" in s]

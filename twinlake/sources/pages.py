@@ -16,15 +16,13 @@ from twinlake.sources.tables import read_table
 def page_problem(http_status, body) -> F.Column:
     """First reason a saved response cannot be unpacked, or NULL for a good page."""
     b = J.col_(body)
-    v = J.parse(b)
-    problem = J.json_problem(b)
-    value = J.get_key(v, "value")
-    return (
-        F.when(J.col_(http_status) != 200, F.lit("http_error"))
-        .when(problem.isNotNull(), problem)
-        .when(~J.is_object(v) | value.isNull(), F.lit("no_value"))
-        .when(~J.is_array(value), F.lit("value_not_array"))
-    )
+
+    def unusable(v):
+        # Only an object has a value under a key.
+        value = J.get_key(v, "value")
+        return F.when(v.isNull(), J.json_problem(b, v)).when(value.isNull(), F.lit("no_value")).when(~J.is_array(value), F.lit("value_not_array"))
+
+    return F.when(J.col_(http_status) != 200, F.lit("http_error")).otherwise(J.once(J.parse(b), unusable))
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:
