@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from twinlake.llm import near_duplicates
 from twinlake.operators import graph, schema
 from twinlake.plans import feed
 from twinlake.sources import pages as P
@@ -90,3 +92,18 @@ def test_small_files_are_read_in_one_batch(spark, tmp_path):
     latest.start_latest(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert os.listdir(f"{tmp_path}/out/changes") == ["batch=0"]
     assert latest.current_values(spark, f"{tmp_path}/out").count() == 3 and spark.conf.get(setting, None) == before
+
+
+def test_texts_reach_python_a_few_at_a_time(spark):
+    texts = spark.range(0, 3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    sizes = spark.sparkContext.accumulator(0)
+
+    def seen(ids: pd.Series) -> pd.Series:
+        sizes.add(len(ids) > 1000)
+        return ids
+
+    docs = texts.withColumn("doc_id", F.pandas_udf(seen, "long")("doc_id"))
+    assert near_duplicates.duplicate_classes(docs).count() == 3000
+    assert sizes.value == 0 and spark.conf.get(key) == before

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlake.operators.graph import components
-from twinlake.session import cut_lineage
+from twinlake.session import cut_lineage, small_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -267,6 +267,12 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", threshold: float
     without a word are duplicates only if they are equal. Rows repeated with the same id and text
     count once. Other columns of ``docs`` play no part.
     """
+    # Every step that reads texts or shingles in Python ends in a table, so it runs in here.
+    with small_batches(docs.sparkSession):
+        return _classes(docs, id_col, threshold)
+
+
+def _classes(docs: DataFrame, id_col: str, threshold: float) -> DataFrame:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), "text").filter("id is not null")
     signed = rows.select("id", F.pandas_udf(_signed, "digest binary, keys array<long>")("text").alias("s")).select("id", "s.*")
     signed = cut_lineage(signed.withColumn("digest", F.coalesce("digest", F.col("id").cast("string").cast("binary"))))
