@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinlake.llm import near_duplicates
 from twinlake.operators import graph, schema
-from twinlake.plans import feed
+from twinlake.plans import feed, twins
 from twinlake.sources import pages as P
 from twinlake.sources import updates as U
 from twinlake.sources.tables import SCHEMAS
@@ -107,3 +107,14 @@ def test_texts_reach_python_a_few_at_a_time(spark):
     docs = texts.withColumn("doc_id", F.pandas_udf(seen, "long")("doc_id"))
     assert near_duplicates.duplicate_classes(docs).count() == 3000
     assert sizes.value == 0 and spark.conf.get(key) == before
+
+
+def test_predictor_has_one_size_for_any_number_of_values(spark, tables):
+    def line(n):
+        model, key = ("m1", "area") if n % 2 else ("m2", "power")
+        doc = '{"$dtId":"t-%d","$metadata":{"$model":"%s"},"name":"made up %d","%s":%d}' % (n, model, n, key, n)
+        return dict(export_id=1, line_no=n, exported_at=START, doc=doc)
+
+    fitted, accuracy = twins.train_model_predictor(spark, tables(twin_exports=[line(n) for n in range(40)]))
+    assert accuracy == 1.0
+    assert fitted.stages[-2].coefficientMatrix.numCols == twins.FEATURES
