@@ -118,3 +118,9 @@ def test_predictor_has_one_size_for_any_number_of_values(spark, tables):
     fitted, accuracy = twins.train_model_predictor(spark, tables(twin_exports=[line(n) for n in range(40)]))
     assert accuracy == 1.0
     assert fitted.stages[-2].coefficientMatrix.numCols == twins.FEATURES
+
+
+def test_numbers_of_the_feed_are_read_once(spark, tables):
+    data = tables(twin_updates=[message(1)])
+    for query in (feed.reading_anomalies,):
+        assert "parsejson(" not in plan(query(spark, data)).lower()

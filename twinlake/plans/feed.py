@@ -116,8 +116,12 @@ def energy_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str, z_limit: float = 4.0, min_n: int = 30) -> DataFrame:
-    """Numeric updates more than ``z_limit`` population standard deviations from their series mean."""
-    ops = U.operations(spark, data_dir).filter(F.col("kind") == "double").withColumn("x", J.to_double("value"))
+    """Numeric updates more than ``z_limit`` population standard deviations from their series mean.
+
+    The numbers are read for the means and again to be compared with them, so they are kept as a table.
+    """
+    ops = U.operations(spark, data_dir).filter(F.col("kind") == "double")
+    ops = cut_lineage(ops.select("message_id", "op_index", "twin_id", "path", "event_time", J.to_double("value").alias("x")))
     stats = ops.groupBy("twin_id", "path").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")
     ).filter((F.col("n") >= min_n) & (F.col("sd") > 0))
