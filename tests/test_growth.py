@@ -122,5 +122,5 @@ def test_predictor_has_one_size_for_any_number_of_values(spark, tables):
 
 def test_numbers_of_the_feed_are_read_once(spark, tables):
     data = tables(twin_updates=[message(1)])
-    for query in (feed.reading_anomalies,):
+    for query in (feed.reading_anomalies, feed.forecast_property_values):
         assert "parsejson(" not in plan(query(spark, data)).lower()

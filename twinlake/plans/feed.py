@@ -295,14 +295,14 @@ def forecast_property_values(spark: SparkSession, data_dir: str, path: str = "/r
 
     Per series: daily means, then a least-squares line over day number (``regr_slope`` and
     ``regr_intercept`` aggregate without collecting the history anywhere), blended with the
-    mean of the last seven days. Columns: twin_id, path, day (the forecast day), days used,
-    last_mean, trend_forecast, forecast.
+    mean of the last seven days. The daily means are kept as a table, since both steps read them.
+    Columns: twin_id, path, day (the forecast day), days used, last_mean, trend_forecast, forecast.
     """
     ops = U.operations(spark, data_dir).filter(
         (F.col("kind") == "double") & (F.col("path") == path) & F.col("twin_id").rlike("^(tsens|co2s|psens|meter)-")
     )
     daily = ops.groupBy("twin_id", "path", J.utc_date("event_time").alias("day")).agg(F.avg(J.to_double("value")).alias("mean"))
-    daily = daily.withColumn("d", F.unix_date("day").cast("double"))
+    daily = cut_lineage(daily).withColumn("d", F.unix_date("day").cast("double"))
     g = daily.groupBy("twin_id", "path").agg(
         F.count(F.lit(1)).alias("days"),
         F.max("day").alias("last_day"),
