@@ -124,3 +124,13 @@ def test_numbers_of_the_feed_are_read_once(spark, tables):
     data = tables(twin_updates=[message(1)])
     for query in (feed.reading_anomalies, feed.forecast_property_values):
         assert "parsejson(" not in plan(query(spark, data)).lower()
+
+
+def test_the_end_of_the_feed_needs_no_deduplication(spark, tables, monkeypatch):
+    data = tables(twin_updates=[message(1)], relationship_exports=[dict(export_id=1, line_no=1, exported_at=START, doc="{}")])
+    checked, calls = counted(spark, "twin_id")
+    messages = U.messages(spark, data).withColumn("twin_id", checked)
+    monkeypatch.setattr(U, "messages", lambda *_: messages)
+    located = feed.updates_with_location_as_of(spark, data)
+    assert calls.value == 0
+    assert located.count() == 0 and calls.value > 0

@@ -341,7 +341,7 @@ def updates_with_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame
     )
     w = Window.partitionBy("plant").orderBy("exported_at", "export_id")
     iv = runs.withColumn("valid_to", F.lead("exported_at").over(w))
-    iv_days = _interval_days(iv, m)
+    iv_days = _interval_days(iv, read_table(spark, data_dir, "twin_updates"))
     mm = m.withColumn("day", J.utc_date("event_time"))
     ivd = iv_days.select(
         F.col("plant").alias("iv_plant"), F.col("day").alias("iv_day"), "export_id", "exported_at", "valid_to"
@@ -365,13 +365,13 @@ def updates_with_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame
     return best.join(located, ["export_id", "twin_id"], "left").select("message_id", "twin_id", "event_time", "export_id", "room_id")
 
 
-def _interval_days(iv: DataFrame, msgs: DataFrame) -> DataFrame:
+def _interval_days(iv: DataFrame, updates: DataFrame) -> DataFrame:
     """Validity intervals of runs cut into the UTC days they cover.
 
     The last run of a plant is open-ended; it is cut up to the last day of the feed, a single
-    value read once.
+    value read once. It comes from the feed as saved: days without a first delivery match no message.
     """
-    last = msgs.agg(F.max("event_time").alias("t")).first()["t"]
+    last = updates.agg(F.max("event_time").alias("t")).first()["t"]
     end = F.coalesce(J.utc_date("valid_to"), J.utc_date(F.lit(last).cast("timestamp")) if last is not None else J.utc_date("exported_at"))
     end = F.greatest(end, J.utc_date("exported_at"))
     return iv.withColumn("day", F.explode(F.sequence(J.utc_date("exported_at"), end)))
