@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from twinlake.llm import near_duplicates
 from twinlake.operators import graph, schema
-from twinlake.plans import feed, twins
+from twinlake.plans import combined, feed, twins
+from twinlake.sources import exports as X
 from twinlake.sources import pages as P
 from twinlake.sources import updates as U
 from twinlake.sources.tables import SCHEMAS
@@ -134,3 +135,13 @@ def test_the_end_of_the_feed_needs_no_deduplication(spark, tables, monkeypatch):
     located = feed.updates_with_location_as_of(spark, data)
     assert calls.value == 0
     assert located.count() == 0 and calls.value > 0
+
+
+def test_exported_twins_are_parsed_once_for_air_handlers(spark, tables, monkeypatch):
+    doc = '{"$dtId":"ahu-00-1","$metadata":{"$model":"dtmi:northwind:facility:AirHandler;1"}}'
+    line = dict(export_id=1, line_no=1, exported_at=START, doc=doc)
+    data = tables(twin_updates=[message(1)], twin_exports=[line], relationship_exports=[{**line, "doc": "{}"}])
+    reads, lines = [], X.twin_lines
+    monkeypatch.setattr(X, "twin_lines", lambda *a: reads.append(1) or lines(*a))
+    assert combined.air_handling_of_empty_rooms(spark, data).count() == 0
+    assert len(reads) == 1

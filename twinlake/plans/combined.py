@@ -112,9 +112,11 @@ def air_handling_of_empty_rooms(spark: SparkSession, data_dir: str) -> DataFrame
     Starts and ends of all intervals of a day are swept in order of time, with a running count of
     what is on: rooms occupied at once count once. No window holds more than one air handler's day.
     """
-    twins = cut_lineage(X.current_twins(spark, data_dir).select("twin_id", "model_id"))
+    # Exported lines are read for the runs, the twins and the relationships, but parsed once.
+    lines = cut_lineage(X.twin_lines(spark, data_dir).drop("doc", "v"))
+    twins = cut_lineage(X.current_twins(spark, data_dir, lines).select("twin_id", "model_id"))
     handlers = twins.filter(F.col("model_id") == f"{FACILITY}AirHandler;1").select(F.col("twin_id").alias("ahu_id"))
-    serves = X.current_relationships(spark, data_dir).filter("name = 'serves'").select(F.col("src").alias("ahu_id"), F.col("dst").alias("twin_id"))
+    serves = X.current_relationships(spark, data_dir, lines).filter("name = 'serves'").select(F.col("src").alias("ahu_id"), F.col("dst").alias("twin_id"))
     serves = cut_lineage(serves.distinct().join(handlers, "ahu_id", "left_semi").join(twins.select("twin_id"), "twin_id", "left_semi"))
 
     feed_end = read_table(spark, data_dir, "twin_updates").agg(F.max("event_time")).first()[0]
