@@ -80,3 +80,10 @@ def test_replay_tells_how_each_query_ends(spark, tables):
         (4, 1, None, 0, 1, "next"), (4, 2, "x", 1, None, "bad_page"),
         (5, 1, None, None, None, "no_page"),
     ]
+
+
+def test_typed_tables_check_their_pages_once(spark, saved, tmp_path, monkeypatch):
+    checks, good_pages = [], pages.P.good_pages
+    monkeypatch.setattr(pages.P, "good_pages", lambda p: checks.append(1) or good_pages(p))
+    pages.typed_tables_by_query(spark, saved, str(tmp_path / "typed"))
+    assert len(checks) == 1

@@ -330,14 +330,16 @@ def typed_tables_by_query(spark: SparkSession, data_dir: str, path: str | None =
 
     Columns are those the query declares, or else those of all its documents. Queries that can't
     run or have no column get no table. ``path`` defaults to a new folder in the session's shared one.
+    The good pages are read to infer the columns and again to be written, so they are kept as a table.
     """
     path = path or scratch_path(spark, "typed_tables")
     valid = _valid_queries(spark, data_dir).select("query_id")
     inferring = read_table(spark, data_dir, "twin_queries").filter("user_schema is null").join(valid, "query_id", "left_semi").select("query_id")
-    docs = P.documents(spark, data_dir).join(inferring, "query_id", "left_semi")
+    good = cut_lineage(P.good_pages(_pages(spark, data_dir)).select("query_id", "page_no", "body"))
+    docs = P.unpack(good.join(inferring, "query_id", "left_semi"))
     inferred = S.infer_full(walk(docs, keep=DOC_KEYS), ["query_id"], ["page_no", "pos"]).withColumnRenamed("path", "source_path")
     leaves = _declared(spark, data_dir).unionByName(inferred.select("query_id", "source_path", "column_path", "spark_type"))
-    write_tables(P.good_pages(_pages(spark, data_dir)), leaves, path)
+    write_tables(good, leaves, path)
     return read_tables(spark, path)
 
 

@@ -132,13 +132,14 @@ def write_tables(pages: DataFrame, leaves: DataFrame, path: str) -> None:
     """Write all documents of ``pages`` (query_id, page_no, body), one typed table per query with ``leaves``.
 
     ``leaves`` has query_id, column_path, source_path and spark_type per column. Pages are dealt by
-    range, so a query with a large share of them is written by many tasks.
+    range, so a query with a large share of them is written by many tasks. Decoding takes far longer than
+    the size of the pages suggests, so Spark may not merge these tasks into a few.
     """
     pages.sparkSession.dataSource.register(TypedTablesSink)
     leaf = F.struct("column_path", "source_path", "spark_type")
     schemas = leaves.groupBy("query_id").agg(F.to_json(F.array_sort(F.collect_list(leaf))).alias("columns"))
     rows = pages.join(schemas, "query_id").select("query_id", "page_no", "columns", "body")
-    rows = rows.repartitionByRange("query_id", "page_no").sortWithinPartitions("query_id", "page_no")
+    rows = rows.repartitionByRange(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "query_id", "page_no").sortWithinPartitions("query_id", "page_no")
     rows.write.format("typedtables").mode("append").save(path)
 
 
