@@ -145,3 +145,23 @@ def test_exported_twins_are_parsed_once_for_air_handlers(spark, tables, monkeypa
     monkeypatch.setattr(X, "twin_lines", lambda *a: reads.append(1) or lines(*a))
     assert combined.air_handling_of_empty_rooms(spark, data).count() == 0
     assert len(reads) == 1
+
+
+def test_only_patches_that_may_hold_a_path_are_parsed(spark, tables, monkeypatch):
+    escaped = {**message(2), "patch": r'[{"op":"add","path":"\/\u0061","value":2}]'}
+    other = {**message(3), "patch": '[{"op":"add","path":"/b","value":3}]'}
+    parsed, explode = [], U.explode_operations
+    monkeypatch.setattr(U, "explode_operations", lambda m: parsed.append(m) or explode(m))
+    ops = U.operations_at(spark, tables(twin_updates=[message(1), escaped, other]), "/a")
+    assert sorted(r.message_id for r in ops.collect()) == sorted(r.message_id for r in parsed[0].collect()) == [1, 2]
+
+
+def test_relationships_of_past_runs_are_not_parsed(spark, tables, monkeypatch):
+    twin = '{"$dtId":"room-00-1","$metadata":{"$model":"m"}}'
+    link = '{"$relationshipId":"r","$sourceId":"room-00-1","$targetId":"b","$relationshipName":"isPartOf"}'
+    rows = lambda doc: [dict(export_id=n, line_no=1, exported_at=START + dt.timedelta(days=n), doc=doc) for n in (1, 2)]
+    parsed, with_parts = [], X._with_parts
+    monkeypatch.setattr(X, "_with_parts", lambda lines, parts: parsed.append(lines) or with_parts(lines, parts))
+    found = X.current_relationships(spark, tables(twin_exports=rows(twin), relationship_exports=rows(link)))
+    assert [(r.export_id, r.src, r.dst) for r in found.collect()] == [(2, "room-00-1", "b")]
+    assert [r.export_id for r in parsed[-1].collect()] == [2]

@@ -84,8 +84,9 @@ def _buildings_of(spark, data_dir) -> DataFrame:
 
 def fault_rate_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building, the share of device readings reported as FAULT."""
-    ops = U.operations(spark, data_dir).filter((F.col("path") == "/reading") & F.col("op").isin("add", "replace"))
-    fault = (F.col("kind") == "string") & (J.to_string("value") == "FAULT")
+    ops = U.operations_at(spark, data_dir, "/reading").filter(F.col("op").isin("add", "replace"))
+    # Only the JSON string FAULT reads so as text.
+    fault = F.col("value").try_cast("string") == "FAULT"
     per_twin = ops.groupBy("twin_id").agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(fault, 1)).alias("faults")
     )
@@ -104,9 +105,7 @@ def fault_rate_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per building: the sum over its meters of each meter's daily max minus min."""
-    ops = U.operations(spark, data_dir).filter(
-        F.col("twin_id").startswith("meter-") & (F.col("path") == "/reading") & (F.col("kind") == "double")
-    )
+    ops = U.operations_at(spark, data_dir, "/reading").filter(F.col("twin_id").startswith("meter-") & (F.col("kind") == "double"))
     v = J.to_double("value")
     per_day = ops.groupBy("twin_id", J.utc_date("event_time").alias("day")).agg((F.max(v) - F.min(v)).alias("use"))
     j = per_day.join(_buildings_of(spark, data_dir), "twin_id")
@@ -146,9 +145,7 @@ def approx_distinct_twins_per_model(spark: SparkSession, data_dir: str, rsd: flo
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per model: count, and approximate p50, p95 and p99 of numeric readings (rank error 1/accuracy)."""
-    ops = U.operations(spark, data_dir).filter(
-        (F.col("path") == "/reading") & (F.col("kind") == "double") & F.col("model_id").isNotNull()
-    )
+    ops = U.operations_at(spark, data_dir, "/reading").filter((F.col("kind") == "double") & F.col("model_id").isNotNull())
     q = F.percentile_approx(J.to_double("value"), [0.5, 0.95, 0.99], accuracy)
     g = ops.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select("model_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
