@@ -13,10 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlake.llm import language, mixing, near_duplicates, packing, personal_data
-from twinlake.session import scratch_path
+from twinlake.session import scratch_path, small_batches
 
 # No text is seen more than twice.
 MAX_REPEATS = 2.0
+# Whole texts that Python is handed at once.
+TEXTS = 2_000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Bound the texts that Python's processes and the executors hold at once.
+
+    Spark plans a stage when its result is written, after the stage has returned, so the setting
+    stays with the session. ``run`` gives the session its own setting back.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null texts and those without a letter go. If no document has a language to learn from, all others stay.
     """
+    hand_over_few_texts(spark)
     learned = language.profiles(docs)
     if not learned:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -39,6 +51,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by placeholders; every document stays."""
+    hand_over_few_texts(spark)
     return personal_data.redact(docs)
 
 
@@ -65,7 +78,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``; the result is the packed pieces."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     folder = scratch_path(spark, "corpus")
-    for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{n}")
-        docs = spark.read.parquet(f"{folder}/{n}")
+    with small_batches(spark, TEXTS):
+        for n, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{n}")
+            docs = spark.read.parquet(f"{folder}/{n}")
     return docs

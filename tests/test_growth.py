@@ -165,3 +165,10 @@ def test_relationships_of_past_runs_are_not_parsed(spark, tables, monkeypatch):
     found = X.current_relationships(spark, tables(twin_exports=rows(twin), relationship_exports=rows(link)))
     assert [(r.export_id, r.src, r.dst) for r in found.collect()] == [(2, "room-00-1", "b")]
     assert [r.export_id for r in parsed[-1].collect()] == [2]
+
+
+def test_no_text_is_shuffled_to_drop_few_duplicates(spark):
+    docs = spark.createDataFrame([(1, "a made up text"), (2, "a made up text"), (3, "another one")], "doc_id long, text string")
+    kept = near_duplicates.drop_duplicates(docs)
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

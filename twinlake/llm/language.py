@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 PROFILE_SIZE = 400
 # Every letter is its code point, so three of them fit into one 64-bit n-gram. 0 parts the words.
 _BITS = 21

@@ -288,9 +288,10 @@ def _classes(docs: DataFrame, id_col: str, threshold: float) -> DataFrame:
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each class of near duplicates: that with the smallest id.
 
-    Rows with a null id stay.
+    Rows with a null id stay. The ids that go are kept as a table, so that Spark knows its size: while
+    it is small, no text is shuffled and sorted to leave them out.
     """
-    extra = duplicate_classes(docs, id_col).filter(F.col(id_col) != F.col("class_id")).select(id_col)
+    extra = cut_lineage(duplicate_classes(docs, id_col).filter(F.col(id_col) != F.col("class_id")).select(id_col))
     return docs.join(extra, id_col, "left_anti").select(*docs.columns)
 
 
