@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlake.llm import language, mixing, near_duplicates, packing, personal_data
-from twinlake.session import scratch_path, small_batches
+from twinlake.session import scratch_path, small_batches, text_batches
 
 # No text is seen more than twice.
 MAX_REPEATS = 2.0
@@ -24,10 +24,11 @@ TEXTS = 2_000
 def hand_over_few_texts(spark: SparkSession) -> None:
     """Bound the texts that Python's processes and the executors hold at once.
 
-    Spark plans a stage when its result is written, after the stage has returned, so the setting
-    stays with the session. ``run`` gives the session its own setting back.
+    Spark plans a stage when its result is written, after the stage has returned, so the settings
+    stay with the session. ``run`` gives the session its own settings back.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS))
+    for k, v in text_batches(TEXTS).items():
+        spark.conf.set(k, v)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

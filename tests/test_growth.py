@@ -6,7 +6,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from twinlake.llm import near_duplicates
+from twinlake.llm import language, near_duplicates
 from twinlake.operators import graph, schema
 from twinlake.plans import combined, feed, twins
 from twinlake.sources import exports as X
@@ -172,3 +172,10 @@ def test_no_text_is_shuffled_to_drop_few_duplicates(spark):
     kept = near_duplicates.drop_duplicates(docs)
     assert "BroadcastHashJoin" in kept._jdf.queryExecution().sparkPlan().toString()
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_a_filter_on_the_language_does_not_read_texts_again(spark):
+    docs = spark.createDataFrame([(1, "a made up text"), (2, "12")], "doc_id long, text string")
+    known = language.identify(docs, {"en": [ord("a")]}).filter("lang_pred != 'und'")
+    assert known._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.lang_pred) for r in known.collect()] == [(1, "en")]

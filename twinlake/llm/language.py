@@ -121,7 +121,9 @@ def identify(docs: DataFrame, learned: dict[str, list[int]], size: int = PROFILE
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    out = docs.select(*rest, predict("text").alias("_found"))
+    # Spark repeats a deterministic function below a filter on its result: every text would be ranked
+    # twice, by two Python processes a task.
+    out = docs.select(*rest, predict.asNondeterministic()("text").alias("_found"))
     return out.select(*rest, "_found.lang_pred", "_found.score")
 
 
